@@ -97,12 +97,13 @@ def annualize(c: Column | str, kind: str, periods_per_year: int = 12) -> Column:
 def format_metric(c: Column | str, digits: int = 4, style: str = "fixed") -> Column:
     """Render a figure as report text.
 
-    ``round`` gives the number rounded half-to-even; ``fixed`` fixed-point text
-    with ``digits`` places; ``percent`` the value times 100 with a ``%`` sign.
+    ``round`` gives the number rounded half-to-even as plain decimal text;
+    ``fixed`` fixed-point text with ``digits`` places; ``percent`` the value
+    times 100 with a ``%`` sign.
     """
     v = _col(c)
     if style == "round":
-        return F.bround(v, digits).cast("string")
+        return F.bround(v.try_cast(f"decimal(38,{digits + 2})"), digits).cast("string")
     if style == "fixed":
         return F.format_string(f"%.{digits}f", v)
     if style == "percent":
