@@ -2,28 +2,36 @@
 
 The stored configurations are a small fixed settings table; its rows are read
 on the driver (at most ``MAX_CONFIGS``) and become literal parameters of the
-plan. All lookbacks share one window pass over the panel (same partitioning
-and order, one sort), and each configuration's legs are a partial top-k or a
-rank-threshold filter over that shared signal table. The per-configuration
-spread series are stacked and summarised by one grouped aggregate and one
-regression pass keyed by (config, universe).
+plan. The plan stays one branch however many configurations there are:
+
+1. every lookback's trailing mean is computed in one window pass over the
+   panel (same partitioning and order, so one shuffle and one sort);
+2. each panel row is stacked once per configuration with a generator
+   (``inline``), carrying that configuration's signal, k and thresholds;
+3. legs are picked per (configuration, universe, month): top/bottom-k as a
+   row-number filter with the largest k as the literal limit (Spark runs it
+   as a partial top-k before the shuffle) and the row's own k applied after;
+   rank thresholds from ranks over the same partition;
+4. one grouped aggregate and one regression pass keyed by (config, universe).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from xsmom.functions.parsing import percent_value
 from xsmom.operators import ingest
 from xsmom.operators.panel import trailing_means, with_period_idx
-from xsmom.operators.portfolio import leg_returns, long_short, sharpe_stats
-from xsmom.operators.ranks import rank_one, threshold_legs, top_bottom_k
+from xsmom.operators.portfolio import sharpe_stats
+from xsmom.operators.ranks import rounded
 from xsmom.operators.regression import hac_se, regression_moments
 from xsmom.sources.tables import read_table
 
 MAX_CONFIGS = 1000
 SWEEP_COLUMNS = ("config_id", "universe_id", "n_obs", "mean", "sd", "sharpe_annual", "alpha", "beta", "hac_se_beta")
 BY = ("config_id", "universe_id")
+MONTH = ("config_id", "universe_id", "period")
 
 
 def load_configs(spark: SparkSession, data_dir: str) -> list[dict]:
@@ -34,21 +42,91 @@ def load_configs(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def _summarize(series: DataFrame, factors: DataFrame, maxlags_by_config: dict[int, int]) -> DataFrame:
-    """Spread statistics and market regression per (config, universe)."""
+def _lookup(configs: list[dict], field: str) -> Column:
+    """A literal map from config id to one of its settings, applied to ``config_id``."""
+    m = F.create_map(*[x for c in configs for x in (F.lit(c["config_id"]), F.lit(c[field]))])
+    return m[F.col("config_id")]
+
+
+def _stack(df: DataFrame, keep: list[str], configs: list[dict], fields: dict) -> DataFrame:
+    """Repeat each row once per configuration, adding ``config_id`` and per-configuration fields.
+
+    ``fields`` maps an output name to a function of the configuration giving
+    the column to use (for example the signal of its lookback).
+    """
+    items = F.array(*[
+        F.struct(F.lit(c["config_id"]).cast("int").alias("config_id"), *[fn(c).alias(name) for name, fn in fields.items()])
+        for c in configs
+    ])
+    return df.select(*keep, F.inline(items))
+
+
+def _topk_legs(stacked: DataFrame, configs: list[dict], order: str) -> DataFrame:
+    """Winner/loser flags of top/bottom-k legs with per-configuration k, months with 2k signals."""
+    k = _lookup(configs, "k")
+    kmax = max(c["k"] for c in configs)
+    s = stacked.where(F.col("signal").isNotNull()).withColumn("_s", rounded("signal"))
+    part = Window.partitionBy(*MONTH)
+    win = (
+        s.withColumn("_rn", F.row_number().over(part.orderBy(F.col("_s").desc(), F.col(order))))
+        .where((F.col("_rn") <= kmax) & (F.col("_rn") <= k))
+        .select(*MONTH, order, "ret", F.lit(True).alias("is_winner"), F.lit(False).alias("is_loser"))
+    )
+    lose = (
+        s.withColumn("_rn", F.row_number().over(part.orderBy(F.col("_s"), F.col(order))))
+        .where((F.col("_rn") <= kmax) & (F.col("_rn") <= k))
+        .select(*MONTH, order, "ret", F.lit(False).alias("is_winner"), F.lit(True).alias("is_loser"))
+    )
+    legs = win.unionByName(lose).groupBy(*MONTH, order).agg(
+        F.first("ret").alias("ret"), F.max("is_winner").alias("is_winner"), F.max("is_loser").alias("is_loser")
+    )
+    broad = s.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2 * k)
+    return legs.join(broad.select(*MONTH), list(MONTH), "left_semi")
+
+
+def _threshold_legs(stacked: DataFrame, configs: list[dict], order: str) -> DataFrame:
+    """Winner/loser flags by rank thresholds with each configuration's rank rule."""
+    s = stacked.where(F.col("signal").isNotNull()).withColumn("_s", rounded("signal"))
+    part = Window.partitionBy(*MONTH)
+    w = part.orderBy("_s")
+    first = F.row_number().over(part.orderBy("_s", order)).cast("double")
+    low = F.rank().over(w).cast("double")
+    avg = (low + F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))) / 2.0
+    method = _lookup(configs, "rank_method")
+    r = F.when(method == "first", first).when(method == "min", low).when(method == "average", avg)
+    ranked = s.withColumn("_r", r)
+    return ranked.select(
+        *MONTH,
+        order,
+        "ret",
+        F.coalesce(F.col("_r") >= _lookup(configs, "winner_min"), F.lit(False)).alias("is_winner"),
+        F.coalesce(F.col("_r") <= _lookup(configs, "loser_max"), F.lit(False)).alias("is_loser"),
+    )
+
+
+def _spreads(legs: DataFrame) -> DataFrame:
+    means = legs.groupBy(*MONTH).agg(
+        F.avg(F.when(F.col("is_winner"), F.col("ret"))).alias("winner"),
+        F.avg(F.when(F.col("is_loser"), F.col("ret"))).alias("loser"),
+    )
+    return means.where(F.col("winner").isNotNull() & F.col("loser").isNotNull()).select(
+        *MONTH, (F.col("winner") - F.col("loser")).alias("spread")
+    )
+
+
+def _summarize(series: DataFrame, factors: DataFrame, configs: list[dict]) -> DataFrame:
+    """Spread statistics and market regression per (config, universe).
+
+    ``factors`` holds (config_id, universe_id, period, mkt_rf).
+    """
     stats = sharpe_stats(series, BY, "spread").select(*BY, F.col("n").alias("n_obs"), "mean", "sd", "sharpe_annual")
-    sample = series.join(factors, ["config_id", "universe_id", "period"])
-    top = max(maxlags_by_config.values()) if maxlags_by_config else 0
-    lag_of = F.create_map(*[x for cid, lags in maxlags_by_config.items() for x in (F.lit(cid), F.lit(lags))])
+    sample = series.join(factors, list(MONTH))
+    top = max(c["maxlags"] for c in configs)
     m = regression_moments(sample, BY, "spread", "mkt_rf", top)
-    fit = m.select(*BY, "alpha", "beta", hac_se("b", lag_of[F.col("config_id")], top).alias("hac_se_beta"))
+    fit = m.select(*BY, "alpha", "beta", hac_se("b", _lookup(configs, "maxlags"), top).alias("hac_se_beta"))
     return stats.join(fit, list(BY), "left").select(*SWEEP_COLUMNS)
 
 
-def _with_config(df: DataFrame, config_id: int) -> DataFrame:
-    return df.select(F.lit(config_id).cast("int").alias("config_id"), *df.columns)
-
-
 def sweep_stock(panel: DataFrame, factors: DataFrame, configs: list[dict]) -> DataFrame:
     """The top/bottom-k long-short study of every stock universe under each configuration.
 
@@ -57,16 +135,15 @@ def sweep_stock(panel: DataFrame, factors: DataFrame, configs: list[dict]) -> Da
     """
     lookbacks = sorted({c["lookback"] for c in configs})
     signals = trailing_means(with_period_idx(panel, ("universe_id",)), lookbacks, ("universe_id",), "asset_id")
-    parts = []
-    for c in configs:
-        legs = top_bottom_k(signals, c["k"], ("universe_id",), "asset_id", col=f"signal_{c['lookback']}")
-        parts.append(_with_config(long_short(legs, ("universe_id",)).select("universe_id", "period", "spread"), c["config_id"]))
-    series = parts[0]
-    for p in parts[1:]:
-        series = series.unionByName(p)
-    f = factors.select("universe_id", "period", "mkt_rf")
-    stacked_factors = series.select("config_id", "universe_id", "period").join(f, ["universe_id", "period"])
-    return _summarize(series, stacked_factors, {c["config_id"]: c["maxlags"] for c in configs})
+    stacked = _stack(
+        signals,
+        ["universe_id", "period", "asset_id", "ret"],
+        configs,
+        {"signal": lambda c: F.col(f"signal_{c['lookback']}")},
+    )
+    series = _spreads(_topk_legs(stacked, configs, "asset_id"))
+    per_config = _stack(factors, ["universe_id", "period", "mkt_rf"], configs, {})
+    return _summarize(series, per_config.select(*MONTH, "mkt_rf"), configs)
 
 
 def config_sweep_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,44 +153,54 @@ def config_sweep_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_stock(panel, factors, load_configs(spark, data_dir))
 
 
-def sector_config_series(raw_wide: DataFrame, config: dict, signals: DataFrame) -> DataFrame:
-    """One configuration's monthly spread over the sector panel read with its parser."""
-    col = f"signal_{config['lookback']}"
-    by = ("universe_id",)
-    if config["rank_method"] == "top_bottom_k":
-        legs = top_bottom_k(signals, config["k"], by, "asset_ord", col=col)
-        series = long_short(legs, by)
-    else:
-        method = {"first": "first", "min": "min", "average": "average"}[config["rank_method"]]
-        ranked = rank_one(signals, method, by, "asset_ord", col=col)
-        legs = threshold_legs(ranked, config["loser_max"], config["winner_min"])
-        series = leg_returns(legs, by).where(F.col("winner").isNotNull() & F.col("loser").isNotNull()).withColumn(
-            "spread", F.col("winner") - F.col("loser")
-        )
-    return series.select("universe_id", "period", "spread")
+def _read_as(parser: str) -> str:
+    """Parsers that give the same values share one reading (coerce reads like strict)."""
+    return "suffix" if parser == "suffix" else "strict"
 
 
 def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
-    """Every configuration (rank rule, thresholds, parser, lookback) on every sector universe."""
-    by_parser: dict[str, list[dict]] = {}
-    for c in configs:
-        by_parser.setdefault(c["parser"], []).append(c)
-    series_parts, factor_parts = [], []
-    for parser, group in by_parser.items():
-        panel = ingest.sector_panel(raw_wide, parser)
-        signals = trailing_means(panel, sorted({c["lookback"] for c in group}), ("universe_id",), "asset")
-        factors = ingest.sector_factor_series(raw_wide, parser).select("universe_id", "period", "mkt_rf")
-        for c in group:
-            s = _with_config(sector_config_series(raw_wide, c, signals), c["config_id"])
-            series_parts.append(s)
-            factor_parts.append(_with_config(factors, c["config_id"]))
-    series = series_parts[0]
-    for p in series_parts[1:]:
-        series = series.unionByName(p)
-    factors = factor_parts[0]
-    for p in factor_parts[1:]:
-        factors = factors.unionByName(p)
-    return _summarize(series, factors, {c["config_id"]: c["maxlags"] for c in configs})
+    """Every configuration (rank rule, thresholds, parser, lookback) on every sector universe.
+
+    The wide feed is unpivoted once with every needed reading of the text as a
+    column; each (reading, lookback) signal is a column of one window pass.
+    """
+    readings = sorted({_read_as(c["parser"]) for c in configs})
+    kept = ingest.sector_kept_months(raw_wide)
+    assets = [c for c in raw_wide.columns if c not in ("universe_id", "mdate", "rf", "mkt_rf", "loaded_at")]
+    cells = F.array(*[F.struct(F.lit(a).alias("asset"), F.lit(i + 1).alias("asset_ord"), F.col(a).alias("text")) for i, a in enumerate(assets)])
+    panel = kept.select("universe_id", "period", "period_idx", F.inline(cells)).select(
+        "universe_id", "period", "period_idx", "asset", "asset_ord",
+        *[percent_value("text", p).alias(f"ret_{p}") for p in readings],
+    )
+    signals = panel
+    for p in readings:
+        lbs = sorted({c["lookback"] for c in configs if _read_as(c["parser"]) == p})
+        signals = trailing_means(signals, lbs, ("universe_id",), "asset", value=f"ret_{p}", prefix=f"signal_{p}_")
+    stacked = _stack(
+        signals,
+        ["universe_id", "period", "asset_ord"],
+        configs,
+        {
+            "signal": lambda c: F.col(f"signal_{_read_as(c['parser'])}_{c['lookback']}"),
+            "ret": lambda c: F.col(f"ret_{_read_as(c['parser'])}"),
+        },
+    )
+    topk_cfg = [c for c in configs if c["rank_method"] == "top_bottom_k"]
+    rank_cfg = [c for c in configs if c["rank_method"] != "top_bottom_k"]
+    parts = []
+    if topk_cfg:
+        ids = [c["config_id"] for c in topk_cfg]
+        parts.append(_topk_legs(stacked.where(F.col("config_id").isin(ids)), topk_cfg, "asset_ord"))
+    if rank_cfg:
+        ids = [c["config_id"] for c in rank_cfg]
+        parts.append(_threshold_legs(stacked.where(F.col("config_id").isin(ids)), rank_cfg, "asset_ord"))
+    legs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    series = _spreads(legs)
+    factor_cols = kept.select(
+        "universe_id", "period", *[percent_value("mkt_rf", p).alias(f"mkt_{p}") for p in readings]
+    )
+    per_config = _stack(factor_cols, ["universe_id", "period"], configs, {"mkt_rf": lambda c: F.col(f"mkt_{_read_as(c['parser'])}")})
+    return _summarize(series, per_config.select(*MONTH, "mkt_rf"), configs)
 
 
 def config_sweep_sector(spark: SparkSession, data_dir: str) -> DataFrame:
