@@ -33,9 +33,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of raw text.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 # ---------------------------------------------------------------- months
@@ -76,13 +80,13 @@ def _number(text: Column) -> Column:
 
 def strict_percent_value(c: Column | str) -> Column:
     """Strict reading: delete every ``%``, read the rest, divide by 100."""
-    body = F.regexp_replace(strip_text(c), "%", "")
+    body = F.replace(strip_text(c), F.lit("%"), F.lit(""))
     return F.when(~percent_is_missing(c), _number(body) / 100.0)
 
 
 def strict_percent_bad(c: Column | str) -> Column:
     """Strict reading cannot read the text (missing text is not bad)."""
-    body = F.regexp_replace(strip_text(c), "%", "")
+    body = F.replace(strip_text(c), F.lit("%"), F.lit(""))
     return ~percent_is_missing(c) & ~F.coalesce(body.rlike(PLAIN_DECIMAL), F.lit(False))
 
 

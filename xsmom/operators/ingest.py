@@ -25,6 +25,7 @@ from xsmom.functions.parsing import (
     percent_value,
     strict_percent_bad,
     strict_percent_value,
+    strip_text,
 )
 from xsmom.sources.tables import asset_columns
 
@@ -49,25 +50,54 @@ def parse_stock_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_loads(raw: DataFrame) -> DataFrame:
+    """The winning load of each (universe, asset, month label), before any parsing.
+
+    Exact repeats are collapsed first with a hash aggregate that runs map-side,
+    so a large group of identical copies shrinks before it is shuffled. The
+    remaining distinct loads are partitioned by (universe, asset), the same
+    partitioning the trailing-signal window needs, and a window ordered by
+    (label, latest load, greatest text, NULL lowest) keeps the first row of
+    each label. A trimmed valid label is exactly six digits, so grouping by
+    the trimmed text equals grouping by the month it names.
+    """
+    loads = raw.select("universe_id", "asset_id", strip_text("mdate").alias("label"), "loaded_at", "ret").distinct()
+    w = Window.partitionBy("universe_id", "asset_id").orderBy("label", F.col("loaded_at").desc(), F.col("ret").desc_nulls_last())
+    prev = F.lag("label").over(w)
+    return loads.withColumn("_first", prev.isNull() | (prev != F.col("label"))).where("_first").drop("_first")
+
+
 def clean_stock_panel(raw: DataFrame) -> DataFrame:
     """One parsed return per (universe, asset, month), the latest load winning.
 
     Rows with an unreadable month are left out. Among the loads of a cell the
     latest ``loaded_at`` wins and ties go to the greatest return text (NULL
     lowest). The winner's text is read with the strict percent rule; missing or
-    unreadable text gives a NULL return, but the cell still exists.
+    unreadable text gives a NULL return, but the cell still exists. Parsing
+    runs after the shuffle, on the winning loads only.
     """
-    good = raw.where(month_is_valid("mdate")).select(
-        "universe_id", "asset_id", parse_month("mdate").alias("period"), "loaded_at", "ret"
-    )
-    win = good.groupBy(*CELL_KEY).agg(F.max(F.struct("loaded_at", "ret")).alias("w"))
+    win = latest_loads(raw).where(month_is_valid("label"))
     return win.select(
-        *CELL_KEY,
-        strict_percent_value(F.col("w.ret")).alias("ret"),
-        F.col("w.loaded_at").alias("loaded_at"),
+        "universe_id",
+        "asset_id",
+        parse_month("label").alias("period"),
+        strict_percent_value("ret").alias("ret"),
+        "loaded_at",
     )
 
 
+def stock_calendar(raw: DataFrame) -> DataFrame:
+    """Each stock universe's months, numbered from 1, from the distinct month labels.
+
+    Every raw row with a readable month makes a panel cell, so these are the
+    panel's months. Labels are made distinct (a small table) before they are
+    parsed and numbered.
+    """
+    labels = raw.select("universe_id", strip_text("mdate").alias("label")).distinct().where(month_is_valid("label"))
+    months = labels.select("universe_id", parse_month("label").alias("period")).distinct()
+    return number_periods(months)
+
+
 def stock_quarantine(raw: DataFrame) -> DataFrame:
     """Every raw row that cannot be used, with its reason, repeats included."""
     reason = F.when(~month_is_valid("mdate"), F.lit("bad_month")).when(strict_percent_bad("ret"), F.lit("bad_return"))

@@ -51,11 +51,21 @@ def group_calendar(panel: DataFrame, by: Sequence[str] = ("universe_id",)) -> Da
     return months.withColumn("period_idx", F.row_number().over(Window.partitionBy(*by).orderBy("period")))
 
 
-def with_period_idx(panel: DataFrame, by: Sequence[str] = ("universe_id",), max_rows: int = CALENDAR_BROADCAST_ROWS) -> DataFrame:
-    """Attach ``period_idx`` from the group calendar (see ``group_calendar``)."""
+def with_period_idx(
+    panel: DataFrame,
+    by: Sequence[str] = ("universe_id",),
+    max_rows: int = CALENDAR_BROADCAST_ROWS,
+    calendar: DataFrame | None = None,
+) -> DataFrame:
+    """Attach ``period_idx`` from the group calendar (see ``group_calendar``).
+
+    A calendar computed more cheaply elsewhere (for example from distinct raw
+    month labels) may be passed in; it must number the panel's own months.
+    """
     if "period_idx" in panel.columns:
         return panel
-    return join_small(panel, group_calendar(panel, by), [*by, "period"], "inner", max_rows)
+    cal = calendar if calendar is not None else group_calendar(panel, by)
+    return join_small(panel, cal, [*by, "period"], "inner", max_rows)
 
 
 def trailing_mean(

@@ -44,9 +44,9 @@ STUDY_COLUMNS = (
 # ------------------------------------------------------------ compositions
 
 
-def stock_signals(panel: DataFrame, lookback: int = 12) -> DataFrame:
+def stock_signals(panel: DataFrame, lookback: int = 12, calendar: DataFrame | None = None) -> DataFrame:
     """The panel with ``period_idx`` and the trailing ``signal``."""
-    return trailing_mean(with_period_idx(panel, U), lookback, U, "asset_id")
+    return trailing_mean(with_period_idx(panel, U, calendar=calendar), lookback, U, "asset_id")
 
 
 def spread_series(signals: DataFrame, k: int = 15) -> DataFrame:
@@ -80,8 +80,14 @@ def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_factor_series(read_table(spark, data_dir, "factor_returns"))
 
 
+def _signals(spark: SparkSession, data_dir: str, lookback: int = 12) -> DataFrame:
+    """Signals of the clean stock panel, numbered by the calendar of raw month labels."""
+    raw = read_table(spark, data_dir, "stock_returns")
+    return stock_signals(ingest.clean_stock_panel(raw), lookback, ingest.stock_calendar(raw))
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_series(stock_signals(_panel(spark, data_dir)))
+    return spread_series(_signals(spark, data_dir))
 
 
 # --------------------------------------------------------------------- jobs
@@ -96,31 +102,32 @@ def universe_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel cell with its 12-month trailing mean return (current month excluded)."""
-    return stock_signals(_panel(spark, data_dir)).select(
+    return _signals(spark, data_dir).select(
         "universe_id", "asset_id", "period", F.col("period_idx").cast("int").alias("period_idx"), "ret", "signal"
     )
 
 
 def lag_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel cell with the same asset's return of the previous universe month."""
-    p = with_period_idx(_panel(spark, data_dir), U)
+    raw = read_table(spark, data_dir, "stock_returns")
+    p = with_period_idx(ingest.clean_stock_panel(raw), U, calendar=ingest.stock_calendar(raw))
     return lag_periods(p, "ret", 1, U, "asset_id", "prev_ret").select("universe_id", "asset_id", "period", "ret", "prev_ret")
 
 
 def signal_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ascending signal ranks of each universe month in the three tie conventions."""
-    r = rank_signals(stock_signals(_panel(spark, data_dir)), U, "asset_id")
+    r = rank_signals(_signals(spark, data_dir), U, "asset_id")
     return r.select("universe_id", "asset_id", "period", "signal", "rank_min", "rank_first", "rank_average", "n")
 
 
 def require_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per universe month: defined signals and whether there are enough for two legs of 15."""
-    return signal_breadth(stock_signals(_panel(spark, data_dir)), 30, U).select("universe_id", "period", "n_signals", "eligible")
+    return signal_breadth(_signals(spark, data_dir), 30, U).select("universe_id", "period", "n_signals", "eligible")
 
 
 def top_bottom_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 highest- and 15 lowest-signal assets of each eligible universe month."""
-    legs = pick_top_bottom_k(stock_signals(_panel(spark, data_dir)), 15, U, "asset_id")
+    legs = pick_top_bottom_k(_signals(spark, data_dir), 15, U, "asset_id")
     return legs.select("universe_id", "period", "asset_id", "signal", "is_winner", "is_loser")
 
 

@@ -127,14 +127,14 @@ def _summarize(series: DataFrame, factors: DataFrame, configs: list[dict]) -> Da
     return stats.join(fit, list(BY), "left").select(*SWEEP_COLUMNS)
 
 
-def sweep_stock(panel: DataFrame, factors: DataFrame, configs: list[dict]) -> DataFrame:
+def sweep_stock(panel: DataFrame, factors: DataFrame, configs: list[dict], calendar: DataFrame | None = None) -> DataFrame:
     """The top/bottom-k long-short study of every stock universe under each configuration.
 
     Only ``lookback``, ``k`` and ``maxlags`` apply: legs are always top/bottom-k
     and months need at least 2k signals.
     """
     lookbacks = sorted({c["lookback"] for c in configs})
-    signals = trailing_means(with_period_idx(panel, ("universe_id",)), lookbacks, ("universe_id",), "asset_id")
+    signals = trailing_means(with_period_idx(panel, ("universe_id",), calendar=calendar), lookbacks, ("universe_id",), "asset_id")
     stacked = _stack(
         signals,
         ["universe_id", "period", "asset_id", "ret"],
@@ -148,9 +148,9 @@ def sweep_stock(panel: DataFrame, factors: DataFrame, configs: list[dict]) -> Da
 
 def config_sweep_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock long-short study for every universe under every stored configuration."""
-    panel = ingest.clean_stock_panel(read_table(spark, data_dir, "stock_returns"))
+    raw = read_table(spark, data_dir, "stock_returns")
     factors = ingest.clean_factor_series(read_table(spark, data_dir, "factor_returns"))
-    return sweep_stock(panel, factors, load_configs(spark, data_dir))
+    return sweep_stock(ingest.clean_stock_panel(raw), factors, load_configs(spark, data_dir), ingest.stock_calendar(raw))
 
 
 def _read_as(parser: str) -> str:
