@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +36,16 @@ def join_small(
 
     Below ``max_rows`` the small side is broadcast and the big side keeps its
     partitioning (no shuffle of the panel). Above it the join falls back to a
-    normal shuffle join, which Spark plans and adaptive execution tunes.
+    normal shuffle join, which Spark plans and adaptive execution tunes. The
+    small side is kept in memory while it is counted, so the broadcast reuses
+    the counted rows instead of computing them again; it is released when it
+    turns out too large to broadcast.
     """
-    side = F.broadcast(small) if row_count_at_most(small, max_rows) else small
-    return big.join(side, list(on), how)
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if row_count_at_most(kept, max_rows):
+        return big.join(F.broadcast(kept), list(on), how)
+    kept.unpersist()
+    return big.join(small, list(on), how)
 
 
 def group_calendar(panel: DataFrame, by: Sequence[str] = ("universe_id",)) -> DataFrame:

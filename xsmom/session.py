@@ -10,7 +10,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     Session time zone is UTC so that load timestamps and month boundaries do
     not depend on the machine. Adaptive execution coalesces small shuffle
-    partitions and splits skewed ones at run time.
+    partitions and splits skewed ones at run time; its smallest coalesced
+    partition is lowered to 128 KB because the studies' window stages are
+    CPU-heavy per row, so a few MB of rows still deserve several tasks.
     """
     b = (
         SparkSession.builder.master(master)
@@ -19,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128KB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
