@@ -57,6 +57,11 @@ def apply_return_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.apply_corrections(panel, read_table(spark, data_dir, "return_corrections"))
 
 
+def stock_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of load figures: rows read, rows with a usable month, bad and quarantined rows."""
+    return ingest.stock_load_counts(read_table(spark, data_dir, "stock_returns"))
+
+
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the raw stock feed loaded more than once, repeats versus conflicts."""
     return ingest.duplicate_keys(read_table(spark, data_dir, "stock_returns"))

@@ -330,6 +330,13 @@ def oracle_queries() -> dict[str, str]:
 SELECT universe_id, asset_id, mdate, ret, loaded_at,
        CASE WHEN NOT {_month_ok('mdate')} THEN 'bad_month' ELSE 'bad_return' END AS reason
 FROM stock_returns WHERE NOT {_month_ok('mdate')} OR {_strict_bad('ret')}"""
+    q["stock_load_counts"] = f"""
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE {_month_ok('mdate')}) AS rows_kept,
+       count(*) FILTER (WHERE NOT {_month_ok('mdate')}) AS rows_bad_month,
+       count(*) FILTER (WHERE {_month_ok('mdate')} AND {_strict_bad('ret')}) AS rows_bad_return,
+       count(*) FILTER (WHERE NOT {_month_ok('mdate')} OR {_strict_bad('ret')}) AS rows_quarantined
+FROM stock_returns"""
     q["ingest_factor_returns"] = f"WITH {CLEAN_FACTORS}\nSELECT * FROM factors"
     q["parse_percent_strict"] = f"SELECT ret, {_strict('ret')} AS value, {_strict_bad('ret')} AS bad FROM (SELECT DISTINCT ret FROM stock_returns WHERE ret IS NOT NULL)"
     q["parse_percent_coerce"] = f"SELECT ret, {_strict('ret')} AS value FROM (SELECT DISTINCT ret FROM stock_returns WHERE ret IS NOT NULL)"
