@@ -6,7 +6,7 @@ import datetime
 
 from xsmom.operators import ingest
 from xsmom.operators.panel import lag_periods, trailing_mean, with_period_idx
-from xsmom.operators.ranks import rank_signals, top_bottom_k
+from xsmom.operators.ranks import rank_signals, rank_signals_split, top_bottom_k
 from xsmom.operators.portfolio import long_short
 from xsmom.operators.wealth import wealth_curves
 
@@ -158,3 +158,16 @@ def test_corrections_upsert_delete_and_replay(spark):
     got = {r.asset_id: r.ret for r in once.collect()}
     assert got == {1: 0.06, 3: 0.03, 4: 0.01}
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_split_ranking_equals_plain_ranking_on_ties(spark):
+    d = datetime.date(2001, 1, 1)
+    rows = [(1, d, a, float((a * 37) % 7) / 10, 0.0) for a in range(1, 61)]  # seven distinct values, many ties
+    rows += [(1, datetime.date(2001, 2, 1), a, 0.5, 0.0) for a in range(1, 21)]  # one month all tied
+    rows += [(2, d, a, a / 100, 0.0) for a in range(1, 4)]  # a small month
+    sig = _signals(spark, rows)
+    cols = ["universe_id", "period", "asset_id", "rank_min", "rank_first", "rank_average", "n"]
+    want = sorted(map(tuple, rank_signals(sig).select(*cols).collect()))
+    for budget in (1, 4, 10**6):
+        got = sorted(map(tuple, rank_signals_split(sig, rows_per_task=budget).select(*cols).collect()))
+        assert got == want

@@ -51,6 +51,68 @@ def rank_signals(
     )
 
 
+# Largest cross-section ranked by one window task; bigger ones are split.
+RANK_ROWS_PER_TASK = 2_000_000
+# Largest number of value ranges a cross-section is split into.
+MAX_RANK_RANGES = 512
+
+
+def rank_signals_split(
+    signals: DataFrame,
+    by: Sequence[str] = ("universe_id",),
+    order: str = "asset_id",
+    col: str = "signal",
+    tie_digits: int | None = 12,
+    rows_per_task: int = RANK_ROWS_PER_TASK,
+) -> DataFrame:
+    """``rank_signals`` for cross-sections of any size, exactly.
+
+    A month with more than ``rows_per_task`` defined signals is cut into value
+    ranges at approximate quantiles of its signal. Equal signals always fall
+    in the same range, so every rank within a range is the range's local rank
+    plus the number of signals in all lower ranges. The ranges are ranked by
+    separate window tasks, so no cross-section is sorted in a single task.
+    Months below the budget form a single range and rank as usual. The
+    per-month tables joined back (cut points, range offsets) hold at most a
+    few hundred rows per month; adaptive execution broadcasts them when small
+    and splits a skewed month's join partition otherwise.
+    """
+    month = [*by, "period"]
+    s = signals.where(F.col(col).isNotNull()).withColumn("_s", rounded(col, tie_digits))
+    sizes = s.groupBy(*month).agg(F.count(F.lit(1)).alias("n"))
+    big = sizes.where(F.col("n") > rows_per_task)
+    fractions = [i / MAX_RANK_RANGES for i in range(1, MAX_RANK_RANGES)]
+    cuts = (
+        s.select(*month, "_s")
+        .join(big.select(*month), month, "left_semi")
+        .groupBy(*month)
+        .agg(F.percentile_approx("_s", fractions, 10 * MAX_RANK_RANGES).alias("_cuts"))
+        .select(*month, F.array_distinct("_cuts").alias("_cuts"))
+    )
+    cut_at = s.join(cuts, month, "left")
+    bucket = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_s"))), F.lit(0))
+    b = cut_at.withColumn("_b", bucket).drop("_cuts")
+    counts = b.groupBy(*month, "_b").agg(F.count(F.lit(1)).alias("_nb"))
+    before = Window.partitionBy(*month).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *month,
+        "_b",
+        F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off"),
+        F.sum("_nb").over(Window.partitionBy(*month)).alias("_n"),
+    )
+    ranged = b.join(offsets, [*month, "_b"], "inner")
+    part = Window.partitionBy(*month, "_b")
+    w = part.orderBy("_s")
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumn("rank_min", (F.rank().over(w) + F.col("_off")).cast("int"))
+        .withColumn("rank_first", (F.row_number().over(part.orderBy("_s", order)) + F.col("_off")).cast("int"))
+        .withColumn("rank_average", (F.col("rank_min") + F.count(F.lit(1)).over(upto) + F.col("_off")) / 2.0)
+        .withColumn("n", F.col("_n").cast("int"))
+        .drop("_s", "_b", "_off", "_n")
+    )
+
+
 def rank_one(
     signals: DataFrame,
     method: str,

@@ -21,7 +21,7 @@ from xsmom.functions.stats import format_metric
 from xsmom.operators import ingest
 from xsmom.operators.panel import lag_periods, signal_breadth, trailing_mean, universe_size as panel_universe_size, with_period_idx
 from xsmom.operators.portfolio import coverage, long_short, rolling_sum, sharpe_stats, to_long_series
-from xsmom.operators.ranks import rank_signals, top_bottom_k as pick_top_bottom_k
+from xsmom.operators.ranks import rank_signals_split, top_bottom_k as pick_top_bottom_k
 from xsmom.operators.regression import (
     coefficient_table,
     fit_summary,
@@ -116,7 +116,7 @@ def lag_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ascending signal ranks of each universe month in the three tie conventions."""
-    r = rank_signals(_signals(spark, data_dir), U, "asset_id")
+    r = rank_signals_split(_signals(spark, data_dir), U, "asset_id")
     return r.select("universe_id", "asset_id", "period", "signal", "rank_min", "rank_first", "rank_average", "n")
 
 
