@@ -14,15 +14,19 @@ Newey-West errors with 6 lags.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xsmom.functions.stats import format_metric
 from xsmom.operators import ingest
 from xsmom.operators.panel import lag_periods, signal_breadth, trailing_mean, universe_size as panel_universe_size, with_period_idx
-from xsmom.operators.portfolio import coverage, long_short, rolling_sum, sharpe_stats, to_long_series
+from xsmom.operators.portfolio import long_short, rolling_sum, sharpe_stats, to_long_series
 from xsmom.operators.ranks import rank_signals_split, top_bottom_k as pick_top_bottom_k
 from xsmom.operators.regression import (
+    classical_se,
     coefficient_table,
     fit_summary,
     hac_by_lags,
@@ -56,8 +60,19 @@ def spread_series(signals: DataFrame, k: int = 15) -> DataFrame:
 
 
 def spread_study(series: DataFrame, factors: DataFrame, maxlags: int = 6, by: tuple[str, ...] = U) -> DataFrame:
-    """Coverage, Sharpe ratio and market regression of a spread series per group."""
-    stats = coverage(series, by, "spread").join(sharpe_stats(series, by, "spread").drop("n"), list(by))
+    """Coverage, Sharpe ratio and market regression of a spread series per group.
+
+    The series (one row per group and month) feeds two aggregates, so it is
+    kept in memory rather than recomputed from the panel for each.
+    """
+    series = series.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = series.groupBy(*by).agg(
+        F.min(F.when(F.col("spread").isNotNull(), F.col("period"))).alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.count("spread").alias("n_obs"),
+        F.avg("spread").alias("mean"),
+        F.stddev_samp("spread").alias("sd"),
+    ).withColumn("sharpe", F.try_divide(F.col("mean"), F.col("sd"))).withColumn("sharpe_annual", F.col("sharpe") * math.sqrt(12))
     sample = series.join(factors.select(*by, "period", "mkt_rf"), [*by, "period"])
     fit = market_model(sample, by, "spread", "mkt_rf", maxlags).drop("n")
     return stats.join(fit, list(by), "left").select(*by, *STUDY_COLUMNS[1:])
@@ -188,14 +203,17 @@ def strategy_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_model_all_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alpha and beta on the market of the winner, loser and spread series, classical errors."""
     s = _excess_series(_series(spark, data_dir), _factors(spark, data_dir), with_market=False)
-    by = ("universe_id", "strategy")
-    m = regression_moments(s, by, "ret", "mkt_rf", 0)
-    fit = market_model(s, by, "ret", "mkt_rf", 0)
-    r2 = m.select(*by, F.when(F.col("syy") > 0, 1.0 - F.col("ssr") / F.col("syy")).alias("r2"))
-    return (
-        fit.where(F.col("beta").isNotNull())
-        .join(r2, list(by))
-        .select("universe_id", "strategy", "n", "alpha", "beta", "alpha_annual", "se_alpha", "se_beta", "r2")
+    m = regression_moments(s, ("universe_id", "strategy"), "ret", "mkt_rf", 0)
+    return m.where(F.col("beta").isNotNull()).select(
+        "universe_id",
+        "strategy",
+        "n",
+        "alpha",
+        "beta",
+        (F.col("alpha") * 12.0).alias("alpha_annual"),
+        classical_se("a").alias("se_alpha"),
+        classical_se("b").alias("se_beta"),
+        F.when(F.col("syy") > 0, 1.0 - F.col("ssr") / F.col("syy")).alias("r2"),
     )
 
 
