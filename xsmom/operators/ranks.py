@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,10 +76,12 @@ def rank_signals_split(
     Months below the budget form a single range and rank as usual. The
     per-month tables joined back (cut points, range offsets) hold at most a
     few hundred rows per month; adaptive execution broadcasts them when small
-    and splits a skewed month's join partition otherwise.
+    and splits a skewed month's join partition otherwise. The defined signals
+    are read by several passes (sizes, cut points, range counts, ranks), so
+    they are kept in memory, spilling to disk, instead of being recomputed.
     """
     month = [*by, "period"]
-    s = signals.where(F.col(col).isNotNull()).withColumn("_s", rounded(col, tie_digits))
+    s = signals.where(F.col(col).isNotNull()).withColumn("_s", rounded(col, tie_digits)).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = s.groupBy(*month).agg(F.count(F.lit(1)).alias("n"))
     big = sizes.where(F.col("n") > rows_per_task)
     fractions = [i / MAX_RANK_RANGES for i in range(1, MAX_RANK_RANGES)]
