@@ -222,23 +222,26 @@ def factor_quarantine(raw_factors: DataFrame) -> DataFrame:
 def _wide_months(raw_wide: DataFrame) -> DataFrame:
     """Per (universe, month): the winning raw row and whether the latest loads conflict.
 
-    The greatest and the smallest whole row among those with the latest load
-    time are found in one aggregation; they differ exactly when the latest
-    loads disagree in some column.
+    Exact repeats collapse first in a hash aggregate that runs map-side; the
+    distinct versions of a month are then compared in a window over that
+    month. The month conflicts when more than one distinct row carries the
+    latest load time (a missing load time counts as the earliest). For a
+    conflicting month the row with the greatest month label is reported.
     """
     cols = raw_wide.columns
-    good = raw_wide.where(month_is_valid("mdate")).select(
-        "universe_id", parse_month("mdate").alias("period"), "loaded_at", F.struct(*cols).alias("row")
+    versions = raw_wide.where(month_is_valid("mdate")).select(*cols, parse_month("mdate").alias("period")).distinct()
+    month = Window.partitionBy("universe_id", "period")
+    latest = versions.withColumn("_latest", F.max("loaded_at").over(month)).where(
+        F.col("loaded_at").eqNullSafe(F.col("_latest"))
     )
-    agg = good.groupBy("universe_id", "period").agg(
-        F.max(F.struct("loaded_at", "row")).alias("hi"),
-        F.min(F.struct((-F.unix_micros("loaded_at")).alias("neg_loaded"), "row")).alias("lo"),
+    ranked = latest.withColumn("_n", F.count(F.lit(1)).over(month)).withColumn(
+        "_k", F.row_number().over(month.orderBy(F.col("mdate").desc()))
     )
-    return agg.select(
+    return ranked.where(F.col("_k") == 1).select(
         "universe_id",
         "period",
-        F.col("hi.row").alias("row"),
-        (~F.col("hi.row").eqNullSafe(F.col("lo.row"))).alias("conflict"),
+        F.struct(*cols).alias("row"),
+        (F.col("_n") > 1).alias("conflict"),
     )
 
 

@@ -17,6 +17,7 @@ plan. The plan stays one branch however many configurations there are:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,8 +118,11 @@ def _spreads(legs: DataFrame) -> DataFrame:
 def _summarize(series: DataFrame, factors: DataFrame, configs: list[dict]) -> DataFrame:
     """Spread statistics and market regression per (config, universe).
 
-    ``factors`` holds (config_id, universe_id, period, mkt_rf).
+    ``factors`` holds (config_id, universe_id, period, mkt_rf). The series (one
+    row per configuration, universe and month) feeds two aggregates, so it is
+    kept in memory rather than recomputed from the panel for each.
     """
+    series = series.persist(StorageLevel.MEMORY_AND_DISK)
     stats = sharpe_stats(series, BY, "spread").select(*BY, F.col("n").alias("n_obs"), "mean", "sd", "sharpe_annual")
     sample = series.join(factors, list(MONTH))
     top = max(c["maxlags"] for c in configs)
