@@ -53,18 +53,21 @@ def parse_stock_rows(raw: DataFrame) -> DataFrame:
 def latest_loads(raw: DataFrame) -> DataFrame:
     """The winning load of each (universe, asset, month label), before any parsing.
 
-    Exact repeats are collapsed first with a hash aggregate that runs map-side,
-    so a large group of identical copies shrinks before it is shuffled. The
-    remaining distinct loads are partitioned by (universe, asset), the same
-    partitioning the trailing-signal window needs, and a window ordered by
-    (label, latest load, greatest text, NULL lowest) keeps the first row of
-    each label. A trimmed valid label is exactly six digits, so grouping by
-    the trimmed text equals grouping by the month it names.
+    The winner is the maximum of (loaded_at, return text) per cell; struct
+    comparison puts NULL lowest, so the latest load wins and ties go to the
+    greatest text. The maximum is computed partially in every task before the
+    shuffle, so each task sends at most one row per cell however often the
+    cell was loaded, and the shuffle is keyed by the whole cell, so an asset
+    or universe holding a large share of all rows is spread over many tasks
+    by month. A trimmed valid label is exactly six digits, so grouping by the
+    trimmed text equals grouping by the month it names.
     """
-    loads = raw.select("universe_id", "asset_id", strip_text("mdate").alias("label"), "loaded_at", "ret").distinct()
-    w = Window.partitionBy("universe_id", "asset_id").orderBy("label", F.col("loaded_at").desc(), F.col("ret").desc_nulls_last())
-    prev = F.lag("label").over(w)
-    return loads.withColumn("_first", prev.isNull() | (prev != F.col("label"))).where("_first").drop("_first")
+    best = F.max(F.struct("loaded_at", "ret")).alias("_win")
+    return (
+        raw.groupBy("universe_id", "asset_id", strip_text("mdate").alias("label"))
+        .agg(best)
+        .select("universe_id", "asset_id", "label", "_win.loaded_at", "_win.ret")
+    )
 
 
 def clean_stock_panel(raw: DataFrame) -> DataFrame:

@@ -34,3 +34,45 @@ def rebase(curves: DataFrame, by: Sequence[str] = ("universe_id", "strategy"), c
 def wealth_curves(series: DataFrame, by: Sequence[str] = ("universe_id", "strategy"), ret: str = "ret") -> DataFrame:
     """Wealth and rebased wealth of every (group, strategy) series."""
     return rebase(cumulative_wealth(series, by, ret), by)
+
+
+def max_drawdown(curves: DataFrame, by: Sequence[str] = ("universe_id", "strategy"), col: str = "rebased") -> DataFrame:
+    """Per (group, strategy): the deepest fall of a wealth curve below its running peak.
+
+    ``max_drawdown`` is trough / peak - 1 at the deepest month (earliest on
+    ties), 0 when the curve never falls. ``peak_period`` is the latest month
+    at or before the trough where the curve stood at its running peak and
+    ``recovery_period`` the first later month back at that peak (NULL when
+    it never gets there). Without a fall the months and wealths are NULL.
+    Months without wealth are skipped; a curve whose peak is 0 gives no row.
+
+    One window partitioning per (group, strategy) carries the running peak,
+    the peak month and the deepest point; a curve has one row per month.
+    """
+    v = F.col(col)
+    run = Window.partitionBy(*by).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = curves.where(v.isNotNull()).withColumn("_peak", F.max(v).over(run))
+    marked = peaks.withColumn("_peak_at", F.max(F.when(v >= F.col("_peak"), F.col("period"))).over(run)).withColumn(
+        "_dd", F.try_divide(v, F.col("_peak")) - 1.0
+    )
+    point = F.struct(
+        F.col("_dd").alias("dd"), F.col("period").alias("at"), F.col("_peak_at").alias("peak_at"),
+        F.col("_peak").alias("peak"), v.alias("value"),
+    )
+    deepest = marked.withColumn("_t", F.min(F.when(F.col("_dd").isNotNull(), point)).over(Window.partitionBy(*by)))
+    back = (F.col("period") > F.col("_t.at")) & (v >= F.col("_t.peak"))
+    fell = F.col("_t.dd") < 0
+    return (
+        deepest.where(F.col("_t").isNotNull())
+        .groupBy(*by)
+        .agg(F.max("_t").alias("_t"), F.min(F.when(back, F.col("period"))).alias("_back"))
+        .select(
+            *by,
+            F.col("_t.dd").alias("max_drawdown"),
+            F.when(fell, F.col("_t.peak_at")).alias("peak_period"),
+            F.when(fell, F.col("_t.peak")).alias("peak_wealth"),
+            F.when(fell, F.col("_t.at")).alias("trough_period"),
+            F.when(fell, F.col("_t.value")).alias("trough_wealth"),
+            F.when(fell, F.col("_back")).alias("recovery_period"),
+        )
+    )

@@ -209,6 +209,55 @@ based AS (
 SELECT universe_id, strategy, period, ret, wealth, CASE WHEN base <> 0 THEN wealth / base END AS rebased FROM based"""
 
 
+# Deepest fall of every curve in a view ``wealth`` (universe_id, strategy, period, rebased).
+WEALTH_DRAWDOWN = """
+curve AS (SELECT universe_id, strategy, period, rebased AS v FROM wealth WHERE rebased IS NOT NULL),
+peaks AS (
+  SELECT *, max(v) OVER (PARTITION BY universe_id, strategy ORDER BY period
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM curve
+),
+marked AS (
+  SELECT *, CASE WHEN peak <> 0 THEN v / peak - 1 END AS dd,
+         max(CASE WHEN v >= peak THEN period END) OVER (PARTITION BY universe_id, strategy ORDER BY period
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_at
+  FROM peaks
+),
+deepest AS (
+  SELECT *, row_number() OVER (PARTITION BY universe_id, strategy ORDER BY dd, period) AS k
+  FROM marked WHERE dd IS NOT NULL
+)
+SELECT d.universe_id, d.strategy, d.dd AS max_drawdown,
+       CASE WHEN d.dd < 0 THEN d.peak_at END AS peak_period,
+       CASE WHEN d.dd < 0 THEN d.peak END AS peak_wealth,
+       CASE WHEN d.dd < 0 THEN d.period END AS trough_period,
+       CASE WHEN d.dd < 0 THEN d.v END AS trough_wealth,
+       CASE WHEN d.dd < 0 THEN (SELECT min(c.period) FROM curve c
+                                WHERE c.universe_id = d.universe_id AND c.strategy = d.strategy
+                                  AND c.period > d.period AND c.v >= d.peak) END AS recovery_period
+FROM deepest d WHERE k = 1"""
+
+# Spearman correlation of stock signals with the previous universe month's, over assets with both.
+RANK_PERSISTENCE = """
+pairs AS (
+  SELECT a.universe_id, a.period, round(a.signal, 12) AS s_now, round(b.signal, 12) AS s_prev
+  FROM stock_signals a JOIN stock_signals b
+    ON a.universe_id = b.universe_id AND a.asset_id = b.asset_id AND b.period_idx = a.period_idx - 1
+  WHERE a.signal IS NOT NULL AND b.signal IS NOT NULL
+),
+ranked AS (
+  SELECT universe_id, period,
+         rank() OVER (PARTITION BY universe_id, period ORDER BY s_now)
+           + (count(*) OVER (PARTITION BY universe_id, period, s_now) - 1) / 2.0 AS r_now,
+         rank() OVER (PARTITION BY universe_id, period ORDER BY s_prev)
+           + (count(*) OVER (PARTITION BY universe_id, period, s_prev) - 1) / 2.0 AS r_prev
+  FROM pairs
+)
+SELECT universe_id, period, count(*) AS n_pairs,
+       CASE WHEN var_samp(r_now) > 0 AND var_samp(r_prev) > 0 THEN corr(r_now, r_prev) END AS rank_corr
+FROM ranked GROUP BY universe_id, period"""
+
+
 # ---------------------------------------------------------------- sector panel
 
 _SECTOR_UNION = "\n  UNION ALL ".join(
@@ -392,6 +441,10 @@ FROM stock_signals GROUP BY universe_id, period"""
     q["long_short_returns"] = f"WITH {STOCK_SPREAD_SERIES}\nSELECT * FROM series"
     q["long_short_study"] = f"WITH {STOCK_SPREAD_SERIES}, {CLEAN_FACTORS}, {_spread_study('series', 'factors')}"
     q["wealth_study"] = f"WITH {STOCK_SPREAD_SERIES}, {CLEAN_FACTORS}, {_wealth('series', 'factors', True)}"
+    q["wealth_drawdown"] = f"""WITH wealth AS (WITH {STOCK_SPREAD_SERIES}, {CLEAN_FACTORS}, {_wealth('series', 'factors', True)}),
+{WEALTH_DRAWDOWN}"""
+    q["rank_persistence"] = f"""WITH {STOCK_SIGNALS},
+{RANK_PERSISTENCE}"""
     q["strategy_sharpe"] = f"""WITH {STOCK_SPREAD_SERIES}, {CLEAN_FACTORS},
 months AS (SELECT s.*, f.rf, f.mkt_rf FROM series s JOIN factors f ON s.universe_id = f.universe_id AND s.period = f.period),
 rows_ AS (

@@ -35,7 +35,8 @@ from xsmom.operators.regression import (
     residual_diagnostics,
 )
 from xsmom.operators.runs import flag_worst, yearly_runs
-from xsmom.operators.wealth import wealth_curves
+from xsmom.operators.stability import rank_persistence as signal_rank_persistence
+from xsmom.operators.wealth import max_drawdown, wealth_curves
 from xsmom.sources.tables import read_table
 
 U = ("universe_id",)
@@ -178,6 +179,22 @@ def wealth_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wealth(_series(spark, data_dir), _factors(spark, data_dir), funded=True)
 
 
+def wealth_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of each rebased wealth curve of the stock universes, with its peak, trough and recovery."""
+    return max_drawdown(wealth_study(spark, data_dir)).select(
+        "universe_id", "strategy", "max_drawdown", "peak_period", "peak_wealth", "trough_period", "trough_wealth", "recovery_period"
+    )
+
+
+def rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock universe month: rank correlation of the signals with the previous month's.
+
+    A high correlation means the momentum ordering carries over, so legs
+    change little from month to month; a low one means heavy rebalancing.
+    """
+    return signal_rank_persistence(_signals(spark, data_dir), U, "asset_id").select("universe_id", "period", "n_pairs", "rank_corr")
+
+
 def _excess_series(series: DataFrame, factors: DataFrame, with_market: bool = True) -> DataFrame:
     months = strategy_months(series, factors)
     strategies = {
