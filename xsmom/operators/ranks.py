@@ -175,28 +175,34 @@ def top_bottom_k(
     in either leg with ``is_winner``, ``is_loser``, the signal and ``carry``.
 
     Each leg is a row-number filter on its own window, which Spark runs as a
-    partial top-k before the shuffle; the breadth test is a partially
-    aggregated count. The full panel is never shuffled by month.
+    partial top-k before the shuffle. The winner side keeps max(k, minimum)
+    candidates, so its row count per month, min(signals, that limit), tells
+    whether the month reaches the minimum without a separate count over the
+    panel. The full panel is never shuffled by month.
     """
     need = 2 * k if min_signals is None else min_signals
+    top_n = max(k, need)
     s = signals.where(F.col(col).isNotNull()).withColumn("_s", rounded(col, tie_digits))
     keep = [*by, "period", order, col, *carry]
     part = Window.partitionBy(*by, "period")
     win = (
         s.withColumn("_rn", F.row_number().over(part.orderBy(F.col("_s").desc(), F.col(order))))
-        .where(F.col("_rn") <= k)
-        .select(*keep, F.lit(True).alias("is_winner"), F.lit(False).alias("is_loser"))
+        .where(F.col("_rn") <= top_n)
+        .select(*keep, "_rn", F.lit(True).alias("_top"))
     )
     lose = (
         s.withColumn("_rn", F.row_number().over(part.orderBy(F.col("_s"), F.col(order))))
         .where(F.col("_rn") <= k)
-        .select(*keep, F.lit(False).alias("is_winner"), F.lit(True).alias("is_loser"))
+        .select(*keep, "_rn", F.lit(False).alias("_top"))
+    )
+    cand = (
+        win.unionByName(lose)
+        .withColumn("_broad", F.count_if("_top").over(part) >= need)
+        .where(F.col("_broad") & (~F.col("_top") | (F.col("_rn") <= k)))
     )
-    legs = win.unionByName(lose).groupBy(*by, "period", order).agg(
+    return cand.groupBy(*by, "period", order).agg(
         F.first(col).alias(col),
         *[F.first(c).alias(c) for c in carry],
-        F.max("is_winner").alias("is_winner"),
-        F.max("is_loser").alias("is_loser"),
+        F.max("_top").alias("is_winner"),
+        (~F.min("_top")).alias("is_loser"),
     )
-    breadth = s.groupBy(*by, "period").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= need)
-    return legs.join(breadth.select(*by, "period"), [*by, "period"], "left_semi")
