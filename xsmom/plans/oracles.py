@@ -499,6 +499,8 @@ GROUP BY s.asset_id, s.universe_id, s0, s1"""
     q["sector_long_short_returns"] = f"WITH {SECTOR_TOP_BOTTOM_SERIES}\nSELECT * FROM sseries"
     q["sector_long_short_study"] = f"WITH {SECTOR_TOP_BOTTOM_SERIES}, {_spread_study('sseries', 'sector_factors')}"
     q["unfunded_wealth_study"] = f"WITH {SECTOR_TOP_BOTTOM_SERIES}, {_wealth('sseries', 'sector_factors', False)}"
+    q["sector_wealth_drawdown"] = f"""WITH wealth AS (WITH {SECTOR_TOP_BOTTOM_SERIES}, {_wealth('sseries', 'sector_factors', False)}),
+{WEALTH_DRAWDOWN}"""
     q["complete_signal_months"] = f"""WITH {SECTOR_RANK_MATRIX}
 SELECT s.universe_id, s.period, s.asset, s.asset_ord, s.ret, s.signal
 FROM sector_signals s JOIN complete_months c ON s.universe_id = c.universe_id AND s.period = c.period"""

@@ -30,7 +30,7 @@ from xsmom.operators.stability import (
     turnover,
     turnover_summary as summarize_turnover,
 )
-from xsmom.operators.wealth import wealth_curves
+from xsmom.operators.wealth import max_drawdown, wealth_curves
 from xsmom.plans.stock import spread_study
 from xsmom.sources.tables import asset_columns, read_table, write_csv, write_csv_by_universe
 
@@ -183,6 +183,13 @@ def unfunded_wealth_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return wealth_curves(s).select("universe_id", "strategy", "period", "ret", "wealth", "rebased")
 
 
+def sector_wealth_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of each sector universe's rebased wealth curves (winner, loser, unfunded long-short, market)."""
+    return max_drawdown(unfunded_wealth_study(spark, data_dir)).select(
+        "universe_id", "strategy", "max_drawdown", "peak_period", "peak_wealth", "trough_period", "trough_wealth", "recovery_period"
+    )
+
+
 # ------------------------------------------------------------- crash search
 
 
