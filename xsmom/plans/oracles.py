@@ -237,12 +237,14 @@ SELECT d.universe_id, d.strategy, d.dd AS max_drawdown,
                                   AND c.period > d.period AND c.v >= d.peak) END AS recovery_period
 FROM deepest d WHERE k = 1"""
 
-# Spearman correlation of stock signals with the previous universe month's, over assets with both.
-RANK_PERSISTENCE = """
+def _rank_persistence(signals: str, asset: str) -> str:
+    """Spearman correlation of the signals in view ``signals`` with the previous universe month's,
+    over the assets (column ``asset``) defined in both months."""
+    return f"""
 pairs AS (
   SELECT a.universe_id, a.period, round(a.signal, 12) AS s_now, round(b.signal, 12) AS s_prev
-  FROM stock_signals a JOIN stock_signals b
-    ON a.universe_id = b.universe_id AND a.asset_id = b.asset_id AND b.period_idx = a.period_idx - 1
+  FROM {signals} a JOIN {signals} b
+    ON a.universe_id = b.universe_id AND a.{asset} = b.{asset} AND b.period_idx = a.period_idx - 1
   WHERE a.signal IS NOT NULL AND b.signal IS NOT NULL
 ),
 ranked AS (
@@ -444,7 +446,9 @@ FROM stock_signals GROUP BY universe_id, period"""
     q["wealth_drawdown"] = f"""WITH wealth AS (WITH {STOCK_SPREAD_SERIES}, {CLEAN_FACTORS}, {_wealth('series', 'factors', True)}),
 {WEALTH_DRAWDOWN}"""
     q["rank_persistence"] = f"""WITH {STOCK_SIGNALS},
-{RANK_PERSISTENCE}"""
+{_rank_persistence('stock_signals', 'asset_id')}"""
+    q["sector_rank_persistence"] = f"""WITH {CLEAN_SECTOR_PANEL},
+{_rank_persistence('sector_signals', 'asset')}"""
     q["strategy_sharpe"] = f"""WITH {STOCK_SPREAD_SERIES}, {CLEAN_FACTORS},
 months AS (SELECT s.*, f.rf, f.mkt_rf FROM series s JOIN factors f ON s.universe_id = f.universe_id AND s.period = f.period),
 rows_ AS (

@@ -30,6 +30,7 @@ from xsmom.operators.stability import (
     turnover,
     turnover_summary as summarize_turnover,
 )
+from xsmom.operators.stability import rank_persistence
 from xsmom.operators.wealth import max_drawdown, wealth_curves
 from xsmom.plans.stock import spread_study
 from xsmom.sources.tables import asset_columns, read_table, write_csv, write_csv_by_universe
@@ -367,3 +368,12 @@ def write_rank_study_files(spark: SparkSession, data_dir: str, out_dir: str) ->
     write_csv_by_universe(export_rank_matrix(spark, data_dir), f"{out_dir}/rank_matrix")
     avg = rank_stability_study(spark, data_dir).select("universe_id", "asset", "asset_ord", "avg_rank")
     write_csv(avg, f"{out_dir}/average_rank", ("universe_id", "asset_ord"))
+
+
+def sector_rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector universe month: rank correlation of the sector signals with the previous month's.
+
+    A value near 1 means the industry momentum ordering carries over from one
+    month to the next, so the top and bottom halves change little.
+    """
+    return rank_persistence(_signals(spark, data_dir), U, "asset").select("universe_id", "period", "n_pairs", "rank_corr")
