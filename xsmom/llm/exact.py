@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from xsmom.llm.tables import new_folder, read, stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB: changes are saved instead of whole copies, and no space is
+# set aside for logs, as there is a store for every shuffle partition.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column | str) -> Column:
@@ -55,7 +61,8 @@ def update_groups(spark: SparkSession, incoming: str, groups: str, progress: str
     session = spark.newSession()
     for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         session.conf.set(key, spark.conf.get(key))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for key, value in STATE.items():
+        session.conf.set(key, value)
     stream = session.readStream.schema(spark.read.parquet(incoming).schema).parquet(incoming)
     changed = stream.groupBy("digest").agg(_best().alias("keep"), F.count("*").alias("group_size"))
 
