@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
 CHUNK = 1 << 19
-SPACE = np.zeros(256, bool)
-SPACE[[32, *range(9, 14)]] = True
-
 _BASE = 0x9E3779B97F4A7C15 | 1
-_VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER = _VALUE.copy()
-_LOWER[65:91] = _VALUE[97:123]
 _WEIGHTS = np.random.default_rng(8).integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -21,8 +17,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWER = _powers(_BASE, 2 * CHUNK + 2)
-_INVERSE = _powers(pow(_BASE, -1, 1 << 64), 2 * CHUNK + 2)
+_POWER = _powers(_BASE, CHUNK + 1)
+_INVERSE = _powers(pow(_BASE, -1, 1 << 64), CHUNK + 1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -32,42 +28,47 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def raw_bytes(text: str | None, lower: bool = False) -> np.ndarray:
+    """The UTF-8 bytes of a text, with A-Z in lower case if wanted."""
+    raw = (text or "").encode()
+    return np.frombuffer(raw.lower() if lower else raw, np.uint8)
+
+
 def word_edges(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a text start and end, in bytes."""
-    inside = np.zeros(len(raw) + 2, np.int8)
-    inside[1:-1] = ~SPACE[raw]
-    edges = np.flatnonzero(np.diff(inside))
+    """Where the words of a text (between ASCII white space) start and end, in bytes."""
+    inside = np.zeros(len(raw) + 2, bool)
+    inside[1:-1] = (raw != 32) & (raw - np.uint8(9) > 4)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
 
-def word_hashes(raw: np.ndarray, lower: bool = False, edges: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-    """A 64-bit hash of each word; ``lower`` ignores the case of A-Z.
+def word_hashes(raw: np.ndarray, edges: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """A 64-bit hash of each word.
 
     Works through long texts in chunks that end between words, so that memory
     stays near that of the text.
     """
     starts, ends = edges or word_edges(raw)
-    value = _LOWER if lower else _VALUE
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + CHUNK, "right")))
         at, to = starts[i], ends[j - 1]
-        if to - at > len(_POWER) - 1:  # one word of more than a chunk
-            out[i] = int.from_bytes(_long_word(raw[at:to], lower), "little")
+        if to - at > CHUNK:  # one word of more than a chunk
+            out[i] = int.from_bytes(blake2b(raw[at:to].tobytes(), digest_size=8).digest(), "little")
         else:
             sums = np.zeros(to - at + 1, np.uint64)
-            np.cumsum(value[raw[at:to]] * _POWER[: to - at], out=sums[1:])
+            np.add.accumulate(raw[at:to].astype(np.uint64) * _POWER[: to - at], out=sums[1:])
             out[i:j] = (sums[ends[i:j] - at] - sums[starts[i:j] - at]) * _INVERSE[starts[i:j] - at]
         i = j
     return mixed(out)
 
 
-def _long_word(raw: np.ndarray, lower: bool) -> bytes:
-    from hashlib import blake2b
-
-    word = raw.tobytes()
-    return blake2b(word.lower() if lower else word, digest_size=8).digest()
+def range_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each given range of at most a chunk of units."""
+    sums = np.zeros(len(units) + 1, np.uint64)
+    np.add.accumulate((units.astype(np.uint64) + np.uint64(1)) * _POWER[: len(units)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _INVERSE[starts] + (ends - starts).astype(np.uint64))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -81,9 +82,17 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    x = np.sort(x)
+    new = np.ones(len(x), bool)
+    new[1:] = x[1:] != x[:-1]
+    return x[new]
+
+
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     """The sorted distinct shingles of a text; a shorter text is one shingle, one without words none."""
-    words = word_hashes(np.frombuffer((text or "").encode(), np.uint8), lower=True)
+    words = word_hashes(raw_bytes(text, lower=True))
     if 0 < len(words) < size:
         return windows(words, len(words)) + np.uint64(len(words))
-    return np.unique(windows(words, size))
+    return distinct(windows(words, size))
