@@ -99,13 +99,13 @@ def format_metric(c: Column | str, digits: int = 4, style: str = "fixed") -> Col
 
     ``round`` gives the number rounded half-to-even as plain decimal text;
     ``fixed`` fixed-point text with ``digits`` places; ``percent`` the value
-    times 100 with a ``%`` sign.
+    times 100 with a ``%`` sign. A missing figure has no text (NULL).
     """
     v = _col(c)
     if style == "round":
         return F.bround(v.try_cast(f"decimal(38,{digits + 2})"), digits).cast("string")
     if style == "fixed":
-        return F.format_string(f"%.{digits}f", v)
+        return F.when(v.isNotNull(), F.format_string(f"%.{digits}f", v))
     if style == "percent":
-        return F.concat(F.format_string(f"%.{digits}f", v * 100.0), F.lit("%"))
+        return F.when(v.isNotNull(), F.concat(F.format_string(f"%.{digits}f", v * 100.0), F.lit("%")))
     raise ValueError(f"unknown format style {style!r}")

@@ -307,7 +307,7 @@ def sector_quarantine(raw_wide: DataFrame) -> DataFrame:
         "mdate",
         F.lit("bad_month").alias("reason"),
         F.lit(None).cast("string").alias("column_name"),
-        F.lit(None).cast("string").alias("text"),
+        F.col("mdate").alias("text"),
     )
     months = _wide_months(raw_wide)
     conflict = months.where("conflict").select(

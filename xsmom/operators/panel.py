@@ -15,38 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest calendar (group x month rows) that is broadcast to the panel's tasks.
-# A calendar row is three small fields, so this bound is a few tens of MB.
-CALENDAR_BROADCAST_ROWS = 2_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_small(
-    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = CALENDAR_BROADCAST_ROWS
-) -> DataFrame:
-    """Join a table whose size is checked first: broadcast it only when bounded.
-
-    Below ``max_rows`` the small side is broadcast and the big side keeps its
-    partitioning (no shuffle of the panel). Above it the join falls back to a
-    normal shuffle join, which Spark plans and adaptive execution tunes. The
-    small side is kept in memory while it is counted, so the broadcast reuses
-    the counted rows instead of computing them again; it is released when it
-    turns out too large to broadcast.
-    """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if row_count_at_most(kept, max_rows):
-        return big.join(F.broadcast(kept), list(on), how)
-    kept.unpersist()
-    return big.join(small, list(on), how)
-
 
 def group_calendar(panel: DataFrame, by: Sequence[str] = ("universe_id",)) -> DataFrame:
     """The distinct months of each group, numbered from 1 in time order.
@@ -61,18 +32,18 @@ def group_calendar(panel: DataFrame, by: Sequence[str] = ("universe_id",)) -> Da
 def with_period_idx(
     panel: DataFrame,
     by: Sequence[str] = ("universe_id",),
-    max_rows: int = CALENDAR_BROADCAST_ROWS,
     calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``period_idx`` from the group calendar (see ``group_calendar``).
 
     A calendar computed more cheaply elsewhere (for example from distinct raw
     month labels) may be passed in; it must number the panel's own months.
+    Adaptive execution broadcasts the calendar when its measured size allows.
     """
     if "period_idx" in panel.columns:
         return panel
     cal = calendar if calendar is not None else group_calendar(panel, by)
-    return join_small(panel, cal, [*by, "period"], "inner", max_rows)
+    return panel.join(cal, [*by, "period"])
 
 
 def trailing_mean(

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
-from xsmom.operators.panel import join_small
 from xsmom.sources.tables import read_table
 
 # Months without a delisting date run to the end of the data's span.
 OPEN_SPAN_END = "2012-12-01"
-# Largest security master that is broadcast to the panel's tasks.
-SECURITIES_BROADCAST_ROWS = 5_000_000
 
 
 def listing_spans(securities: DataFrame, open_end: str = OPEN_SPAN_END) -> DataFrame:
@@ -31,18 +28,11 @@ def listing_spans(securities: DataFrame, open_end: str = OPEN_SPAN_END) -> DataF
 def listing_coverage(panel: DataFrame, securities: DataFrame, open_end: str = OPEN_SPAN_END) -> DataFrame:
     """Per security: expected months, cells inside and outside the span, gaps, NULL returns.
 
-    The span table is joined to the panel (broadcast when its size is proven
-    small), the cells are counted per asset with partial aggregation, and the
+    The span table is joined to the panel, the cells are counted per asset with partial aggregation, and the
     counts are joined back to every security, so one with no cells shows 0.
     """
     spans = listing_spans(securities, open_end)
-    cells = join_small(
-        panel.select("asset_id", "period", "ret"),
-        spans.select("asset_id", "span_start", "span_end"),
-        ["asset_id"],
-        "inner",
-        SECURITIES_BROADCAST_ROWS,
-    )
+    cells = panel.select("asset_id", "period", "ret").join(spans.select("asset_id", "span_start", "span_end"), "asset_id")
     inside = (F.col("period") >= F.col("span_start")) & (F.col("period") <= F.col("span_end"))
     counts = cells.groupBy("asset_id").agg(
         F.count_if(inside).alias("present"),

@@ -140,13 +140,17 @@ def loser_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_leg_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leg membership of every sector with a signal under the three leg rules."""
+    """Leg membership of every sector with a signal under the three leg rules.
+
+    The top/bottom rule has rows only in months with 30 signals or more.
+    """
     sig = _signals(spark, data_dir).where(F.col("signal").isNotNull())
     first = threshold_legs(rank_one(sig, "first", U, "asset_ord"))
     average = threshold_legs(rank_one(sig, "average", U, "asset_ord"))
     topk = top_bottom_k(sig, 15, U, "asset_ord", carry=())
     key = ["universe_id", "period", "asset"]
-    topk_rows = sig.select(*key, "asset_ord").join(
+    broad = topk.select("universe_id", "period").distinct()  # months with enough signals for both legs
+    topk_rows = sig.select(*key, "asset_ord").join(broad, ["universe_id", "period"], "left_semi").join(
         topk.select("universe_id", "period", "asset_ord", "is_winner", "is_loser"), ["universe_id", "period", "asset_ord"], "left"
     )
 

@@ -1,7 +1,7 @@
 """Running the study under every stored configuration in one job.
 
 The stored configurations are a small fixed settings table; its rows are read
-on the driver (at most ``MAX_CONFIGS``) and become literal parameters of the
+on the driver and become literal parameters of the
 plan. The plan stays one branch however many configurations there are:
 
 1. every lookback's trailing mean is computed in one window pass over the
@@ -17,7 +17,6 @@ plan. The plan stays one branch however many configurations there are:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +28,6 @@ from xsmom.operators.ranks import rounded
 from xsmom.operators.regression import hac_se, regression_moments
 from xsmom.sources.tables import read_table
 
-MAX_CONFIGS = 1000
 SWEEP_COLUMNS = ("config_id", "universe_id", "n_obs", "mean", "sd", "sharpe_annual", "alpha", "beta", "hac_se_beta")
 BY = ("config_id", "universe_id")
 MONTH = ("config_id", "universe_id", "period")
@@ -37,10 +35,7 @@ MONTH = ("config_id", "universe_id", "period")
 
 def load_configs(spark: SparkSession, data_dir: str) -> list[dict]:
     """The stored study settings as plain dictionaries, ordered by id."""
-    rows = read_table(spark, data_dir, "study_configs").orderBy("config_id").limit(MAX_CONFIGS + 1).collect()
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} study configurations")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in read_table(spark, data_dir, "study_configs").orderBy("config_id").collect()]
 
 
 def _lookup(configs: list[dict], field: str) -> Column:
@@ -118,11 +113,8 @@ def _spreads(legs: DataFrame) -> DataFrame:
 def _summarize(series: DataFrame, factors: DataFrame, configs: list[dict]) -> DataFrame:
     """Spread statistics and market regression per (config, universe).
 
-    ``factors`` holds (config_id, universe_id, period, mkt_rf). The series (one
-    row per configuration, universe and month) feeds two aggregates, so it is
-    kept in memory rather than recomputed from the panel for each.
+    ``factors`` holds (config_id, universe_id, period, mkt_rf).
     """
-    series = series.persist(StorageLevel.MEMORY_AND_DISK)
     stats = sharpe_stats(series, BY, "spread").select(*BY, F.col("n").alias("n_obs"), "mean", "sd", "sharpe_annual")
     sample = series.join(factors, list(MONTH))
     top = max(c["maxlags"] for c in configs)

@@ -43,10 +43,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     """Write a table partitioned by the given columns.
 
     Rows are first clustered by the partition columns so that each task writes
-    few files, and each universe's files come from few tasks.
+    few files; a very large partition is split over several tasks.
     """
     cols = list(partition_by)
-    (df.repartition(*[F.col(c) for c in cols]).write.mode(mode).partitionBy(*cols).parquet(path))
+    (df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path))
 
 
 def write_csv_by_universe(df: DataFrame, path: str, order_by: Sequence[str] = ("period",)) -> None:

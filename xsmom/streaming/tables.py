@@ -55,11 +55,14 @@ def rewrite_months(spark: SparkSession, path: str, rows: DataFrame, batch_id: in
 
     The rows are staged under ``{path}_staging/batch={batch_id}`` first, then
     written with dynamic partition overwrite, and the staging folder is removed.
+    A complete staged copy of the same batch is left by a stop while months were
+    being replaced; the replay finishes from it, as the table may lack them.
     """
     staging = f"{path.rstrip('/')}_staging/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(staging)
+    if not table_exists(spark, f"{staging}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    out = staged.repartition(PARTITION)
+    out = staged.hint("rebalance", PARTITION)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     (
