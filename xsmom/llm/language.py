@@ -10,10 +10,9 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,40 +62,54 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % 4 == 2, F.lit(False))
 
 
-def _fit(sample: DataFrame, label: str, classes: list[str]) -> list[tuple[str, str, np.ndarray, float]]:
-    """A separating plane for each pair of classes: positive for the first."""
-    planes = []
-    for a, b in combinations(classes, 2):
-        pair = sample.where(F.col(label).isin(a, b)).withColumn("target", (F.col(label) == a).cast("double"))
-        model = LinearSVC(featuresCol="features", labelCol="target", maxIter=30, regParam=0.001).fit(pair)
-        planes.append((a, b, model.coefficients.toArray(), float(model.intercept)))
-    return planes
+def separate(x: np.ndarray, y: np.ndarray, passes: int = 12) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear support vector machine with squared hinge loss (``y`` is 1 or -1).
+
+    Solves the dual problem one row at a time.
+    """
+    x = np.hstack([x, np.ones((len(x), 1))])
+    weights, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
+    size = (x * x).sum(axis=1) + 0.5
+    order = np.random.default_rng(1)
+    for _ in range(passes):
+        for i in order.permutation(len(x)):
+            new = max(0.0, alpha[i] - (y[i] * (x[i] @ weights) - 1 + 0.5 * alpha[i]) / size[i])
+            weights += (new - alpha[i]) * y[i] * x[i]
+            alpha[i] = new
+    return weights[:-1], float(weights[-1])
+
+
+def _fit(frame: pd.DataFrame) -> pd.DataFrame:
+    first = frame.iloc[0]
+    weights, bias = separate(np.stack([frequencies(t) for t in frame["text"]]), np.where(frame["own"] == first["a"], 1.0, -1.0))
+    return pd.DataFrame({"level": [first["level"]], "a": [first["a"]], "b": [first["b"]], "weights": [weights], "bias": [bias]})
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list]:
     """Planes between families (under the key ``""``) and between the languages of each family.
 
     Takes at most ``sample`` documents of each language, spread by a hash of
-    their id. Rows without text or language are passed over.
+    their id, and fits each pair of classes in a task of its own. Rows without
+    text or language are passed over.
     """
     usable = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("doc_id").distinct()
 
-    @F.udf(VectorUDT())
-    def vector(text):
-        x = frequencies(text)
-        at = np.flatnonzero(x)
-        return SparseVector(BUCKETS, at, x[at])
-
     family = F.coalesce(F.create_map(*[F.lit(x) for pair in FAMILY_OF.items() for x in pair])[F.col("lang")], F.col("lang"))
-    rows = usable.join(F.broadcast(ids), "doc_id").select("lang", family.alias("family"), vector("text").alias("features"))
-    rows = stored(rows, "language-sample")
+    rows = stored(usable.join(F.broadcast(ids), "doc_id").select("lang", family.alias("family"), "text"), "language-sample")
     members: dict[str, list[str]] = {}
     for lang, name in sorted(rows.select("lang", "family").distinct().collect()):
         members.setdefault(name, []).append(lang)
-    planes = {"": (sorted(members), _fit(rows, "family", sorted(members)))}
-    return planes | {name: (langs, _fit(rows, "lang", langs)) for name, langs in members.items()}
+    model = {"": (sorted(members), [])} | {name: (langs, []) for name, langs in members.items()}
+    duels = [F.struct(F.lit(level).alias("level"), F.lit(a).alias("a"), F.lit(b).alias("b")) for level, (classes, _) in model.items() for a, b in combinations(classes, 2)]
+    if duels:
+        own = lambda d: F.when(d["level"] == "", F.col("family")).when(d["level"] == F.col("family"), F.col("lang"))
+        fights = F.filter(F.array(*duels), lambda d: (own(d) == d["a"]) | (own(d) == d["b"]))
+        pairs = rows.select("text", "family", "lang", F.explode(fights).alias("d")).select("text", own(F.col("d")).alias("own"), "d.level", "d.a", "d.b")
+        for r in pairs.groupBy("level", "a", "b").applyInPandas(_fit, "level string, a string, b string, weights array<double>, bias double").collect():
+            model[r.level][1].append((r.a, r.b, np.array(r.weights), r.bias))
+    return model
 
 
 def _decide(classes: list[str], planes: list, x: np.ndarray) -> tuple[str, float]:
