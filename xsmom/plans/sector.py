@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
-from xsmom.operators.panel import complete_months, head_periods as first_months, trailing_mean
+from xsmom.operators.panel import complete_months, head_periods as first_months, since, trailing_mean
 from xsmom.operators.portfolio import leg_returns, long_short, sharpe_stats, to_long_series
 from xsmom.operators.ranks import flag_top_half, rank_one, rank_signals, threshold_legs, top_bottom_k
 from xsmom.operators.runs import flag_worst, yearly_runs
@@ -27,6 +27,7 @@ from xsmom.operators.stability import (
     best_worst_halves,
     half_mean_rank as halves_mean_rank,
     leaderboard,
+    mean_rank_volatility,
     turnover,
     turnover_summary as summarize_turnover,
 )
@@ -78,6 +79,22 @@ def topk_series(signals: DataFrame, k: int = 15) -> DataFrame:
     return long_short(legs, U).select("universe_id", "period", "winner", "loser", "spread")
 
 
+def rank_study(raw_wide: DataFrame, start: str | None = None) -> DataFrame:
+    """The rank stability study of a wide feed, over the months from ``start`` (ISO date) on.
+
+    Signals still use the returns before that date.
+    """
+    signals = sector_signals(ingest.sector_panel(raw_wide))
+    return rank_stability(rank_matrix(signals if start is None else since(signals, start)))
+
+
+def spread_study_of_feed(raw_wide: DataFrame, start: str | None = None, k: int = 15) -> DataFrame:
+    """The long-short study of a wide feed, over the months from ``start`` (ISO date) on."""
+    signals = sector_signals(ingest.sector_panel(raw_wide))
+    series = topk_series(signals if start is None else since(signals, start), k)
+    return spread_study(series, ingest.sector_factor_series(raw_wide), 6)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sector_returns_wide")
 
@@ -95,7 +112,7 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_stability(_matrix(spark, data_dir))
+    return rank_study(_raw(spark, data_dir))
 
 
 # ---------------------------------------------------- leg studies and spread
@@ -172,7 +189,7 @@ def sector_long_short_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_long_short_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, Sharpe ratio and market regression of the sector spread per universe."""
-    return spread_study(topk_series(_signals(spark, data_dir)), _factors(spark, data_dir), 6)
+    return spread_study_of_feed(_raw(spark, data_dir))
 
 
 def unfunded_wealth_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +268,11 @@ def rank_stability_study(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_rank_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector universe: the mean over its sectors of how much their rank moves from month to month."""
+    return mean_rank_volatility(_stability(spark, data_dir), U)
+
+
 def complete_signal_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sector's return and signal over the months where all sectors have a signal."""
     return complete_months(_signals(spark, data_dir), U).select("universe_id", "period", "asset", "asset_ord", "ret", "signal")

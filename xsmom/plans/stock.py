@@ -151,6 +151,11 @@ def long_short_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_study(_series(spark, data_dir), _factors(spark, data_dir), 6)
 
 
+def write_long_short_study(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the long-short study, a row for each universe, to ``{out_dir}/long_short_study``; a rerun replaces it."""
+    long_short_study(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/long_short_study")
+
+
 def corrected_long_short_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-short study rerun on the panel after the correction feed is applied."""
     panel = ingest.apply_corrections(_panel(spark, data_dir), read_table(spark, data_dir, "return_corrections"))

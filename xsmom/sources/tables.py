@@ -33,6 +33,16 @@ def read_returns_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def read_wide_feed_csv(spark: SparkSession, path: str, universe_id: int, rf: str = "Rf", mkt_rf: str = "MktRf") -> DataFrame:
+    """A wide return CSV of one universe in the shape of the wide sector feed.
+
+    The file has a column ``mdate``, the factor columns named by ``rf`` and
+    ``mkt_rf``, and a column for each sector. It carries no load time.
+    """
+    wide = read_returns_csv(spark, path).withColumnsRenamed({rf: "rf", mkt_rf: "mkt_rf"})
+    return wide.select(F.lit(universe_id).cast("long").alias("universe_id"), "*", F.lit(None).cast("timestamp").alias("loaded_at"))
+
+
 def asset_columns(wide: DataFrame, exclude: Sequence[str] = WIDE_NON_ASSET_COLUMNS) -> list[str]:
     """Asset columns of a wide return table, in table order."""
     skip = set(exclude)

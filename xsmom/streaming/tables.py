@@ -50,17 +50,39 @@ def touched_months(updates: DataFrame) -> list:
     return [r[0] for r in updates.select(PARTITION).distinct().collect()]
 
 
-def rewrite_months(spark: SparkSession, path: str, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+def rewrite_months(spark: SparkSession, path: str, rows: DataFrame, batch_id: int | str, sort_by: Sequence[str] = ()) -> None:
     """Replace the month partitions present in ``rows`` with ``rows``; other months stay.
 
     The rows are staged under ``{path}_staging/batch={batch_id}`` first, then
-    written with dynamic partition overwrite, and the staging folder is removed.
+    written with dynamic partition overwrite.
     A complete staged copy of the same batch is left by a stop while months were
     being replaced; the replay finishes from it, as the table may lack them.
     """
-    staging = f"{path.rstrip('/')}_staging/batch={batch_id}"
-    if not table_exists(spark, f"{staging}/_SUCCESS"):
+    staging = _staging(path, batch_id)
+    own = not _is_pending(spark, staging)
+    if own:
         rows.write.mode("overwrite").parquet(staging)
+    finish_rewrite(spark, path, batch_id, sort_by, own)
+
+
+def _staging(path: str, batch_id: int | str) -> str:
+    return f"{path.rstrip('/')}_staging/batch={batch_id}"
+
+
+def _is_pending(spark: SparkSession, staging: str) -> bool:
+    """Whether a staged copy is complete and not yet known to be in place."""
+    return table_exists(spark, f"{staging}/_SUCCESS") and not table_exists(spark, f"{staging}/_DONE")
+
+
+def finish_rewrite(spark: SparkSession, path: str, batch_id: int | str, sort_by: Sequence[str] = (), own: bool = False) -> None:
+    """Put the complete staged months of a batch in place, if there are any.
+
+    A staged copy of this run (``own``) is removed afterwards, one that an
+    earlier run left is marked as done.
+    """
+    staging = _staging(path, batch_id)
+    if not _is_pending(spark, staging):
+        return
     staged = spark.read.parquet(staging)
     out = staged.hint("rebalance", PARTITION)
     if sort_by:
@@ -71,7 +93,11 @@ def rewrite_months(spark: SparkSession, path: str, rows: DataFrame, batch_id: in
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    remove_own_folder(spark, staging)
+    if own:
+        remove_own_folder(spark, staging)
+    else:
+        done, fs = _fs_path(spark, f"{staging}/_DONE")
+        fs.create(done, True).close()
 
 
 def merge_greatest(
@@ -81,7 +107,7 @@ def merge_greatest(
     updates: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    batch_id: int,
+    batch_id: int | str,
 ) -> list:
     """Merge ``updates`` into the table, keeping per key the first row under ``order``.
 
