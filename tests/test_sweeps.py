@@ -56,3 +56,12 @@ def test_sector_topk_configuration_is_the_sector_study(spark, folder):
         assert got[u].n_obs == w.n_obs
         for c in ("mean", "sd", "beta", "hac_se_beta"):
             assert getattr(got[u], c) == pytest.approx(getattr(w, c), rel=1e-9, abs=1e-15)
+
+
+def test_sector_configurations_with_the_same_legs_keep_their_own_lags(spark, folder):
+    raw = read_table(spark, folder, "sector_returns_wide")
+    configs = [CLASSIC, dict(CLASSIC, config_id=2, maxlags=1), dict(CLASSIC, config_id=3, winner_min=20)]
+    got = {(r.config_id, r.universe_id): r for r in sweeps.sweep_sector(raw, configs).collect()}
+    for c in configs[1:]:
+        alone = sweeps.sweep_sector(raw, [c]).collect()
+        assert alone and all(tuple(got[c["config_id"], r.universe_id]) == pytest.approx(tuple(r), rel=1e-9) for r in alone)

@@ -205,11 +205,19 @@ def _read_as(parser: str) -> str:
     return "suffix" if parser == "suffix" else "strict"
 
 
+def _legs_key(config: dict) -> tuple:
+    """What the legs of a sector configuration depend on."""
+    rule = ("k",) if config["rank_method"] == "top_bottom_k" else ("loser_max", "winner_min")
+    return _read_as(config["parser"]), config["lookback"], config["rank_method"], *[config[c] for c in rule]
+
+
 def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
     """Every configuration (rank rule, thresholds, parser, lookback) on every sector universe.
 
     The wide feed is unpivoted once with every needed reading of the text as a
     column; each (reading, lookback) signal is a column of one window pass.
+    Configurations with the same legs share them: only the first is ranked, and
+    its monthly spreads are copied to the others.
     """
     readings = sorted({_read_as(c["parser"]) for c in configs})
     kept = ingest.sector_kept_months(raw_wide)
@@ -223,17 +231,21 @@ def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
     for p in readings:
         lbs = sorted({c["lookback"] for c in configs if _read_as(c["parser"]) == p})
         signals = trailing_means(signals, lbs, ("universe_id",), "asset", value=f"ret_{p}", prefix=f"signal_{p}_")
+    sharing: dict[tuple, list[dict]] = {}
+    for c in configs:
+        sharing.setdefault(_legs_key(c), []).append(c)
+    ranked = [same[0] for same in sharing.values()]
     stacked = _stack(
         signals,
         ["universe_id", "period", "asset_ord"],
-        configs,
+        ranked,
         {
             "signal": lambda c: F.col(f"signal_{_read_as(c['parser'])}_{c['lookback']}"),
             "ret": lambda c: F.col(f"ret_{_read_as(c['parser'])}"),
         },
     )
-    topk_cfg = [c for c in configs if c["rank_method"] == "top_bottom_k"]
-    rank_cfg = [c for c in configs if c["rank_method"] != "top_bottom_k"]
+    topk_cfg = [c for c in ranked if c["rank_method"] == "top_bottom_k"]
+    rank_cfg = [c for c in ranked if c["rank_method"] != "top_bottom_k"]
     parts = []
     if topk_cfg:
         ids = [c["config_id"] for c in topk_cfg]
@@ -242,7 +254,10 @@ def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
         ids = [c["config_id"] for c in rank_cfg]
         parts.append(_threshold_legs(stacked.where(F.col("config_id").isin(ids)), rank_cfg, "asset_ord"))
     legs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    series = _spreads(legs)
+    members = F.create_map(*[
+        x for same in sharing.values() for x in (F.lit(same[0]["config_id"]), F.array(*[F.lit(c["config_id"]) for c in same]))
+    ])
+    series = _spreads(legs).withColumn("config_id", F.explode(members[F.col("config_id")]))
     factor_cols = kept.select(
         "universe_id", "period", *[percent_value("mkt_rf", p).alias(f"mkt_{p}") for p in readings]
     )
