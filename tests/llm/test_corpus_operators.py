@@ -128,6 +128,22 @@ def test_repeated_strings(docs):
         assert bytes(row.kept) == bytes(b for b, g in zip(units[i], gone[i]) if not g)
 
 
+def test_repeated_rows_keep_their_text(docs):
+    own = docs.where("doc_id >= 10")
+    for drop, columns in ((substrings.drop_repeated_passages, 3), (suffixes.drop_repeated_strings, 4)):
+        once, twice = drop(own).collect(), drop(own.union(own)).collect()
+        assert sorted(tuple(r) for r in twice) == sorted(tuple(r) for r in once * 2)
+
+
+def test_near_copies_of_rows_without_an_id(spark):
+    # Made-up words: 1 and 2 each resemble a row without an id, not each other; 3 stands for two texts.
+    words = lambda c: " ".join(f"{c}{i}" for i in range(60))
+    rows = [(1, words("a")), (None, words("a") + " x"), (2, words("b")), (None, words("b") + " x"), (3, words("a") + " y"), (3, words("c"))]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda r: tuple(-1 if x is None else x for x in r)
+    assert sorted((key(r) for r in got)) == [(-1, 57, 1), (-1, 57, 2), (1, 56, 1), (2, 56, 2), (3, 56, 3), (3, 57, 1)]
+
+
 def test_strings_longer_than_a_chunk(docs):
     got = _rows(suffixes.drop_repeated_strings(docs.where("length(text) > 100000")))
     assert sorted((r.n_bytes, r.n_removed) for r in got.values()) == [(700_000, 699_999), (700_002, 700_000)]

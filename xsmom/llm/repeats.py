@@ -5,7 +5,8 @@ window, the one with the smallest hash is the window's anchor, so equal windows
 have equal anchors. Neighbouring windows mostly share theirs, and what they
 cover together is a segment: one record stands for dozens of windows.
 
-Records meet by anchor. Of equal segments all but the first are repeats as a
+Every task first settles equal segments among its own records, so a passage
+with very many copies sends one record from each task. Those meet by anchor. Of equal segments all but the first are repeats as a
 whole. Where different segments share an anchor, which happens at the edges of
 repeated passages, their units are looked up again and compared by ``settle``.
 """
@@ -56,6 +57,26 @@ def segments(units: np.ndarray, grams: np.ndarray, size: int, doc: int) -> Itera
         yield out
 
 
+def _places(rows: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """Which records lie elsewhere than the given ones (a repeated row of the input lies in the same place)."""
+    return (rows["doc"] != leader["doc"]) | (rows["start"] != leader["start"])
+
+
+def _settled_here(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``rows`` without those that have an earlier equal segment among them, and the latter."""
+    order = np.argsort(rows["segment"])
+    segment = rows["segment"][order]
+    same = segment[1:] == segment[:-1]
+    shared = np.zeros(len(rows), bool)
+    shared[order] = np.r_[False, same] | np.r_[same, False] if len(rows) else False
+    equal = rows[shared]
+    equal = equal[np.lexsort((equal["start"], equal["doc"], equal["segment"]))]
+    first = np.ones(len(equal), bool)
+    first[1:] = equal["segment"][1:] != equal["segment"][:-1]
+    leader = equal[first][np.cumsum(first) - 1]
+    return np.concatenate([rows[~shared], equal[first]]), equal[_places(equal, leader)]
+
+
 def _meet(rows: np.ndarray) -> pd.DataFrame:
     """Whole repeats (settled), and the first of each of the different segments around one anchor."""
     order = np.argsort(rows["anchor"], kind="stable")
@@ -68,8 +89,13 @@ def _meet(rows: np.ndarray) -> pd.DataFrame:
     firsts = rows[first]
     same = firsts["anchor"][1:] == firsts["anchor"][:-1]
     alone[first] = ~(np.r_[False, same] | np.r_[same, False]) if len(firsts) else True
-    keep = ~first | ~alone
-    rows, settled = rows[keep], ~first[keep]
+    again = _places(rows, firsts[np.cumsum(first) - 1])
+    keep = again | (first & ~alone)
+    rows, settled = rows[keep], again[keep]
+    return _marks(rows, settled)
+
+
+def _marks(rows: np.ndarray, settled: np.ndarray | bool) -> pd.DataFrame:
     return pd.DataFrame({"settled": settled, **{c: rows[c].astype(np.int64) for c in ("anchor", "doc", "start", "count", "lead")}})
 
 
@@ -100,8 +126,12 @@ def repeated_windows(
         waiting, size_ = [], 0
 
         def flush():
-            rows, parts = _buckets(np.concatenate([np.empty(0, RECORD), *waiting]), buckets)
-            return pa.RecordBatch.from_arrays([pa.array([b for b, _, _ in parts], pa.int64()), pa.array([rows[i:j].tobytes() for _, i, j in parts], pa.binary())], names=["bucket", "items"])
+            rows, again = _settled_here(np.concatenate([np.empty(0, RECORD), *waiting]))
+            rows, parts = _buckets(rows, buckets)
+            out = [(b, False, rows[i:j].tobytes()) for b, i, j in parts]
+            # What is settled is only passed on, dealt out evenly.
+            out += [(int(again["segment"][i] % np.uint64(buckets)), True, again[i : i + 4096].tobytes()) for i in range(0, len(again), 4096)]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 3, (pa.int64(), pa.bool_(), pa.binary()))], names=["bucket", "settled", "items"])
 
         for batch in batches:
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
@@ -116,9 +146,10 @@ def repeated_windows(
         yield flush()
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
-        return _meet(np.frombuffer(b"".join(frame["items"]), RECORD))
+        open_, settled = (np.frombuffer(b"".join(frame["items"][frame["settled"] == x]), RECORD) for x in (False, True))
+        return pd.concat([_meet(open_), _marks(settled, True)]).astype({"settled": bool})
 
-    marks = stored(docs.mapInArrow(scan, "bucket long, items binary").groupBy("bucket").applyInPandas(meet, MARK), "repeat-marks")
+    marks = stored(docs.mapInArrow(scan, "bucket long, settled boolean, items binary").groupBy("bucket").applyInPandas(meet, MARK), "repeat-marks")
     disputed = marks.where("not settled").groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "count", "lead")).alias("marks"))
 
     def look_up(batches):
@@ -156,9 +187,11 @@ def repeated_windows(
 def first_of_equal(keys: list[np.ndarray], doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Whether an earlier (doc, start) has the same keys."""
     order = np.lexsort((start, doc, *keys))
-    again = np.zeros(len(order), bool)
+    new = np.ones(len(order), bool)
     if len(order):
-        again[1:] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
+        new[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
+    leader = order[new][np.cumsum(new) - 1]
+    again = (doc[order] != doc[leader]) | (start[order] != start[leader])
     out = np.empty(len(order), bool)
     out[order] = again
     return out
