@@ -195,6 +195,14 @@ def test_licenses(spark):
     assert got[4].labels == "" and got[5].labels == "cc-by-nc" and got[5].base_labels == ""
 
 
+@pytest.mark.parametrize("label", ["bsd", "cc-by-nc", "mpl"])
+def test_notices_that_many_documents_carry(spark, label):
+    notice = licenses.TEMPLATES[label][0]
+    rows = [(i, f"made up text {i} {notice if i % 3 == 0 else ''}") for i in range(30)]
+    got = _rows(licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].labels for i in range(30)] == ["" if i % 3 else label for i in range(30)]
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.identify(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

@@ -25,8 +25,6 @@ TEMPLATES = {
 # Label: words that name the licence wherever they stand together.
 PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
 LOOKED_UP = 8
-# Licence words in more than this share of the documents say nothing.
-COMMON = 0.1
 # Looked-up words that must lie as in the template.
 ALIGNED = 0.5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -37,11 +35,11 @@ def _words(text: Column) -> Column:
 
 
 def rare_words(docs: DataFrame) -> list[str]:
-    """The templates' words that few documents hold, rarest first (no more than the templates have)."""
+    """The templates' words, those that the fewest documents hold first."""
     vocabulary = sorted({w for notice, _ in TEMPLATES.values() for w in notice.split()})
-    held = docs.select(F.explode(F.concat(F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary))), F.array(F.lit("")))).alias("word"))
-    counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}  # the empty word counts the documents
-    return sorted((w for w in vocabulary if counts.get(w, 0) <= max(1, COMMON * counts.get("", 0))), key=lambda w: (counts.get(w, 0), w))
+    held = docs.select(F.explode(F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary)))).alias("word"))
+    counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}
+    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
 def _places(phrase: list[str]) -> Column:
@@ -67,7 +65,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     rare = rare_words(docs)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.col("text")).alias("words"))
-    known = F.array(*map(F.lit, rare)) if rare else F.array().cast("array<string>")
+    known = F.array(*map(F.lit, rare))
     rows = rows.withColumn("keys", F.slice(F.array_intersect(known, "words"), 1, LOOKED_UP))
     places = {label: _places(phrase) for label, phrase in PHRASES.items()}
     spots = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains("keys", w), F.struct(w.alias("word"), i.alias("at")))), lambda x: x.isNotNull())
