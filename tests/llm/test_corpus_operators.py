@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -203,6 +204,13 @@ def test_notices_that_many_documents_carry(spark, label):
     assert [got[i].labels for i in range(30)] == ["" if i % 3 else label for i in range(30)]
 
 
+def test_documents_with_several_notices(spark):
+    sets = [c for n in range(2, len(licenses.TEMPLATES) + 1) for c in combinations(sorted(licenses.TEMPLATES), n)]
+    rows = [(i, " made up ".join(licenses.TEMPLATES[label][0] for label in labels)) for i, labels in enumerate(sets)]
+    got = _rows(licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].labels for i in range(len(sets))] == [",".join(labels) for labels in sets]
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.identify(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

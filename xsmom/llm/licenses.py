@@ -1,9 +1,11 @@
 """Finding licence notices with a positional index of their rare words.
 
 The templates' words are indexed with their positions. How many documents hold
-each word is counted over the whole corpus. For a document, only its rarest
-licence words are looked up; if their positions lie as in a template, and the
-template's key phrase stands in the text, the document carries that licence.
+each word is counted over the whole corpus. For every template whose key phrase
+stands in a document, the rarest of the template's words that the document has
+are looked up; if their positions lie as in the template, the document carries
+that licence. Each template is judged by its own words, so a document may carry
+any number of notices.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ TEMPLATES = {
 }
 # Label: words that name the licence wherever they stand together.
 PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+# Words looked up for each template; a whole notice has all of them in place.
 LOOKED_UP = 8
-# Looked-up words that must lie as in the template.
+# Share of a template's looked-up words that must lie as in it.
 ALIGNED = 0.5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -60,23 +63,29 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` come from the
     phrases that name a licence, ``labels`` also from whole notices; ``score``
-    is the best share of looked-up words in place, 1 for a naming phrase. Null
+    is the best share of a template's looked-up words in place, 1 for a naming phrase. Null
     texts have no words.
     """
     rare = rare_words(docs)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.col("text")).alias("words"))
-    known = F.array(*map(F.lit, rare))
-    rows = rows.withColumn("keys", F.slice(F.array_intersect(known, "words"), 1, LOOKED_UP))
     places = {label: _places(phrase) for label, phrase in PHRASES.items()}
+    rows = rows.withColumn("joined", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
+
+    def template(label: str, notice: str, key: str) -> Column:
+        known = F.array(*[F.lit(w) for w in rare if w in notice.split()])
+        return F.when(F.contains("joined", F.lit(f" {key} ")), F.struct(F.lit(label).alias("label"), F.slice(F.array_intersect(known, "words"), 1, LOOKED_UP).alias("keys")))
+
+    rows = rows.withColumn("templates", F.array_compact(F.array(*[template(label, *t) for label, t in TEMPLATES.items()])))
+    rows = rows.withColumn("keys", F.array_distinct(F.flatten("templates.keys")))
     spots = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains("keys", w), F.struct(w.alias("word"), i.alias("at")))), lambda x: x.isNotNull())
-    phrases = F.array(*[F.when(F.contains(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), F.lit(f" {key} ")), F.lit(label)) for label, (_, key) in TEMPLATES.items()])
-    rows = rows.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), *[p.alias(f"at_{k}") for k, p in places.items()], F.size("keys").alias("n_keys"), F.when(F.size("keys") > 1, spots).alias("spots"), F.when(F.size("keys") > 1, F.array_compact(phrases)).alias("phrases"))
+    rows = rows.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), *[p.alias(f"at_{k}") for k, p in places.items()], "templates", F.when(F.size("keys") > 0, spots).alias("spots"))
     rows = stored(rows, "license-rows")
 
     postings = [(w, label, i) for label, (notice, _) in TEMPLATES.items() for i, w in enumerate(notice.split())]
     index = docs.sparkSession.createDataFrame(postings, "word string, label string, place int")
-    spot = rows.where(F.size("phrases") > 0).select("row", "n_keys", "phrases", F.explode("spots").alias("x")).select("row", "n_keys", "phrases", "x.word", "x.at")
-    aligned = spot.join(F.broadcast(index), "word").where(F.array_contains("phrases", F.col("label"))).groupBy("row", "label", (F.col("at") - F.col("place")).alias("shift")).agg((F.count_distinct("word") / F.first("n_keys")).alias("share"))
+    spot = rows.select("row", "spots", F.explode("templates").alias("t")).select("row", "t.label", "t.keys", F.explode("spots").alias("x")).where(F.array_contains("keys", F.col("x.word")))
+    spot = spot.select("row", "label", F.size("keys").alias("n_keys"), "x.word", "x.at")
+    aligned = spot.join(F.broadcast(index), ["word", "label"]).groupBy("row", "label", (F.col("at") - F.col("place")).alias("shift")).agg((F.count_distinct("word") / F.first("n_keys")).alias("share"))
     notices = aligned.where(F.col("share") >= ALIGNED).groupBy("row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share"))
 
     at = F.concat(*[F.col(f"at_{k}") for k in PHRASES])
