@@ -36,14 +36,16 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def fingerprints(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """One narrow row for each document: identifier, locator, length, digest and SHA-256."""
+def fingerprints(docs: DataFrame, digest: Callable[[Column], Column] = sha256, key: str | None = None) -> DataFrame:
+    """One narrow row for each document: identifier, locator, length, digest, SHA-256 and row number (``key`` if given)."""
+    row = F.col(key) if key else F.monotonically_increasing_id()
     return docs.select(
         "doc_id",
         F.input_file_name().alias("locator"),
         F.length(F.coalesce("text", F.lit(""))).alias("points"),
         without_space(F.col("text")).alias("bare"),
-    ).select("doc_id", "locator", "points", digest(F.col("bare")).alias("digest"), sha256(F.col("bare")).alias("text_sha256"), F.monotonically_increasing_id().alias("row"))
+        row.alias("row"),
+    ).select("doc_id", "locator", "points", digest(F.col("bare")).alias("digest"), sha256(F.col("bare")).alias("text_sha256"), "row")
 
 
 def _best() -> Column:
@@ -79,20 +81,20 @@ def read_groups(spark: SparkSession, groups: str) -> DataFrame:
     return spark.read.parquet(groups).groupBy("digest").agg(latest).select("digest", "s.keep", "s.group_size")
 
 
-def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256, key: str | None = None) -> DataFrame:
     """For every document, the copy that stays and the size of its group.
 
     Texts are equal when identical without ASCII white space. Rows that repeat
     an identifier are documents of their own, of which one stays. No rows give
-    no rows.
+    no rows. ``key`` names a column that numbers the rows, to be returned too.
     """
     spark = docs.sparkSession
     incoming, groups, progress = (new_folder(spark, f"exact-{x}") for x in ("fingerprints", "groups", "progress"))
-    prints = fingerprints(docs, digest)
+    prints = fingerprints(docs, digest, key)
     prints.write.parquet(incoming)
     rows = spark.read.schema(prints.schema).parquet(incoming)
     if rows.isEmpty():
-        return _result(rows.withColumns({"keep": F.struct("doc_id", "row"), "group_size": F.lit(0)}))
+        return _result(rows.withColumns({"keep": F.struct("doc_id", "row"), "group_size": F.lit(0)}), key)
     update_groups(spark, incoming, groups, progress)
     grouped = rows.join(read_groups(spark, groups), "digest")
     texts = docs.select(F.col("doc_id").alias("id"), F.input_file_name().alias("file"), "text")
@@ -100,14 +102,14 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     full = hits.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("file") == F.col("locator"))).select("digest", "doc_id", "locator", without_space("text").alias("bare"))
     clashes = stored(full.groupBy("digest").agg(F.min("bare").alias("a"), F.max("bare").alias("b")).where("a <> b").select("digest"), "exact-clashes")
     if clashes.isEmpty():
-        return _result(grouped)
+        return _result(grouped, key)
     apart = rows.join(clashes, "digest", "left_semi")
     by_text = apart.groupBy("digest", "text_sha256").agg(_best().alias("keep"), F.count("*").alias("group_size"))
-    return _result(grouped.join(clashes, "digest", "left_anti")).unionByName(_result(apart.join(by_text, ["digest", "text_sha256"])))
+    return _result(grouped.join(clashes, "digest", "left_anti"), key).unionByName(_result(apart.join(by_text, ["digest", "text_sha256"]), key))
 
 
-def _result(grouped: DataFrame) -> DataFrame:
-    return grouped.select("doc_id", F.col("keep.doc_id").alias("keep_id"), F.col("group_size").cast("long").alias("group_size"), (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
+def _result(grouped: DataFrame, key: str | None) -> DataFrame:
+    return grouped.select("doc_id", F.col("keep.doc_id").alias("keep_id"), F.col("group_size").cast("long").alias("group_size"), (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", *([F.col("row").alias(key)] if key else []))
 
 
 def exact_duplicates_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,11 +34,11 @@ def topic_of(text: Column) -> Column:
     return found
 
 
-def described(docs: DataFrame) -> DataFrame:
-    """doc_id, source, lang, topic and tokens (words) of each document; what is null is ``unknown``."""
+def described(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, source, lang, topic and tokens (words) of each document; what is null is ``unknown``."""
     text = F.coalesce("text", F.lit(""))
     known = {c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c) for c in ("source", "lang")}
-    return docs.select("doc_id", known["source"], known["lang"], topic_of(text).alias("topic"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"))
+    return docs.select(*keep, known["source"], known["lang"], topic_of(text).alias("topic"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"))
 
 
 def _shares(cells: DataFrame, name: str, targets: dict[str, float] | None, flatten: float) -> DataFrame:
@@ -77,14 +77,14 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, f
     return fitted
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 17) -> DataFrame:
-    """Every document with the probability of its cell and whether it is drawn.
+def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 17, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Every document (its columns ``keep``) with the probability of its cell and whether it is drawn.
 
     ``targets`` gives wanted shares by dimension and value. The draw depends on
     the id and ``seed`` alone, so it can be repeated. Documents without words
     carry no weight and are drawn.
     """
-    rows = stored(described(docs), "mixing-documents")
+    rows = stored(described(docs, keep), "mixing-documents")
     fitted = rake(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), targets, flatten)
     ratio = fitted.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("ratio"))
     chance = ratio.select(*DIMENSIONS, (F.col("ratio") / F.max("ratio").over(_all())).alias("probability"))
@@ -92,7 +92,7 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, fla
     return (
         rows.join(chance, list(DIMENSIONS), "left")
         .withColumn("probability", F.coalesce("probability", F.lit(1.0)))
-        .select("doc_id", *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+        .select(*keep, *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
     )
 
 
