@@ -187,6 +187,15 @@ def test_quality_counts_and_guarantee(spark, docs):
     assert quality.choose_cutoffs(many.limit(100), labels).count() == 0  # too few labels to be sure
 
 
+def test_quality_rules_of_small_languages(spark):
+    # Made-up signals: bad documents hold a symbol in every word; good ones do so in "odd" only, one in five.
+    sizes = {"en": 2000, "de": 150, "fr": 10, "odd": 200}
+    rows = [(f"{s}{i}", s, 100, 100 if i % 10 == 0 or (s == "odd" and i % 5 == 1) else 0, 0, 0, 0, int(i % 10 != 0)) for s, n in sizes.items() for i in range(n)]
+    many = spark.createDataFrame([*rows, ("new", "new", 100, 0, 0, 0, 0, None)], "doc_id string, stratum string, n_words long, n_symbols long, n_marks long, n_repeat_words long, n_dup_lines long, quality int")
+    got = quality.choose_cutoffs(many.drop("quality"), many.select("doc_id", "quality")).collect()
+    assert sorted((r.stratum, r.signal, r.cutoff) for r in got) == [(s, "symbols", 0.7) for s in ("de", "en", "fr", "new")]
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT-License."), (2, None), (3, "GNU General Public License, and the Apache License"), (4, "mit and license"), (5, "Licensed under CC BY-NC 4.0.")]
     got = _rows(licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")))

@@ -1,11 +1,14 @@
 """Quality rules whose cutoffs are chosen with a guarantee on labelled documents.
 
 A rule rejects documents in which a signal exceeds a cutoff. For each stratum
-(language) and rule, every candidate cutoff is tested on documents labelled
-good: the exact binomial tail says how likely so few false rejections are if
-the true rate were above the allowed one. Only cutoffs that pass at a level
-divided by the number of all tests may be used, so with the chosen confidence
-no stratum loses more than the allowed share of good documents to the rules.
+(language), one cutoff for all signals is tested on documents labelled good,
+from the most lenient to the strictest: the exact binomial tail says how likely
+so few false rejections are if the true rate were above the allowed one. The
+first cutoff that fails ends the row, so a stratum costs one error level however
+many cutoffs are tried. With the chosen confidence no stratum loses more than
+the allowed share of good documents to all its rules together. Strata with too
+few labels take the rules of the whole corpus, for which the share holds over
+all documents.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ ERROR = 0.05
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0)
 # Signals of the rules, all per word.
 SIGNALS = {"symbols": "n_symbols", "marks": "n_marks", "repeats": "n_repeat_words", "lines": "n_dup_lines"}
+# The largest of the signals, which exceeds a cutoff if any of them does.
+JOINT = "any"
 
 
 def _joined(a: str, by: int, length: int) -> Column:
@@ -70,25 +75,36 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, e
     """``stratum``, ``signal`` and ``cutoff`` of the rules that keep the guarantee and reject something bad.
 
     ``labels`` has doc_id and quality (1 good, 0 bad). Of the admissible
-    cutoffs of a rule the one that rejects most bad documents is taken, then
-    the most lenient. Strata with few labels get no rule.
+    cutoffs the one that rejects most bad documents is taken, then the most
+    lenient. A signal that catches as many with a more lenient one gets that.
+    Strata with too few good labels for any test get the
+    rules of all labelled documents together.
     """
-    values = F.array(*[F.struct(F.lit(k).alias("signal"), (F.col(v) / F.greatest("n_words", F.lit(1))).alias("value")) for k, v in SIGNALS.items()])
+    values = {k: F.col(v) / F.greatest("n_words", F.lit(1)) for k, v in SIGNALS.items()}
+    values[JOINT] = F.greatest(*values.values())
+    values = F.array(*[F.struct(F.lit(k).alias("signal"), v.alias("value")) for k, v in values.items()])
     held = measured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id").select("stratum", "quality", F.explode(values).alias("x"))
     level = sum(((F.col("x.value") > c).cast("int") for c in CUTOFFS), F.lit(0))
     counts = held.groupBy("stratum", "quality", "x.signal", level.alias("level")).count()
+    # All documents together are the stratum null.
+    counts = counts.withColumn("stratum", F.explode(F.array("stratum", F.lit(None))))
     tried = F.explode(F.sequence(F.lit(1), F.lit(len(CUTOFFS)))).alias("rule")
     good, over = F.col("quality") == 1, F.col("level") >= F.col("rule")
     total = lambda which: F.coalesce(F.sum(F.when(which, F.col("count"))), F.lit(0))
     tests = counts.select("*", tried).groupBy("stratum", "signal", "rule").agg(total(good).alias("n"), total(good & over).alias("lost"), total(~good & over).alias("caught"))
-    strata = tests.agg(F.count_distinct("stratum").alias("strata"))
-    # P(at most ``lost`` of n) at the allowed rate is an incomplete beta function.
-    allowed = risk / len(SIGNALS)
-    tail = F.call_function("java_method", F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), F.lit(1 - allowed), (F.col("n") - F.col("lost")).cast("double"), (F.col("lost") + 1).cast("double")).cast("double")
-    sure = F.when(F.col("n") > F.col("lost"), tail) <= error / (len(SIGNALS) * len(CUTOFFS)) / F.col("strata")
+    tests = stored(tests, "quality-tests")
+    chance = error / (tests.agg(F.count_distinct("stratum")).first()[0] + 1)
+    # P(at most ``lost`` of n) at the allowed rate is an incomplete beta function. It grows with each stricter cutoff.
+    tail = F.call_function("java_method", F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), F.lit(1 - risk), (F.col("n") - F.col("lost")).cast("double"), (F.col("lost") + 1).cast("double")).cast("double")
+    joint = tests.where(F.col("signal") == JOINT)
     best = F.max(F.struct("caught", "rule"))["rule"]
+    strictest = joint.where(F.when(F.col("n") > F.col("lost"), tail) <= chance).groupBy(F.col("stratum").alias("of")).agg(best.alias("strictest"))
     cutoff = F.element_at(F.array(*[F.lit(c) for c in CUTOFFS]), F.col("best"))
-    return tests.crossJoin(F.broadcast(strata)).where(sure & (F.col("caught") > 0)).groupBy("stratum", "signal").agg(best.alias("best")).select("stratum", "signal", cutoff.alias("cutoff"))
+    admissible = tests.where((F.col("signal") != JOINT) & (F.col("caught") > 0)).join(F.broadcast(strictest), F.col("stratum").eqNullSafe(F.col("of"))).where("rule >= strictest")
+    rules = admissible.groupBy("stratum", "signal").agg(best.alias("best")).select("stratum", "signal", cutoff.alias("cutoff"))
+    enough = joint.where(F.pow(F.lit(1 - risk), F.col("n")) <= chance).select("stratum").distinct()
+    short = measured.select("stratum").distinct().join(F.broadcast(enough), "stratum", "left_anti")
+    return rules.where("stratum is not null").unionByName(short.crossJoin(F.broadcast(rules.where("stratum is null").drop("stratum"))))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = RISK) -> DataFrame:
