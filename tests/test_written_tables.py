@@ -119,6 +119,19 @@ def test_corrections_merge_into_the_stored_panel(spark, data):
         assert sorted(map(tuple, got)) == sorted(map(tuple, ingest.apply_corrections(panel, fixes).collect()))
 
 
+def test_a_correction_that_arrives_late_is_merged(spark, data):
+    panel = feeds.ingest_stock_returns(spark, data).where("asset_id < 3")
+    base, state, corrected, progress = (f"{data}/{n}" for n in ("base", "state", "corrected", "progress"))
+    corr.write_base_panel(panel, base)
+    day = lambda n: datetime.datetime(2004, 1, n)
+    feed = [(2, 1, 1, "200001", "5%", "upsert", day(5)), (1, 1, 2, "200002", "7%", "upsert", day(2))]
+    for row in feed:
+        corr.merge_corrections(spark, spark.createDataFrame([row], corr.CORRECTION_SCHEMA), base, state, corrected, progress)
+    assert corr.last_applied(spark, progress) == day(5)
+    want = ingest.apply_corrections(panel, spark.createDataFrame(feed, corr.CORRECTION_SCHEMA)).collect()
+    assert sorted(map(tuple, corr.read_corrected_panel(spark, corrected).collect())) == sorted(map(tuple, want))
+
+
 def test_a_merge_stopped_between_months_is_finished(spark, data, monkeypatch):
     """The stop is made up: it comes after the staged months are complete and an old month is gone."""
     panel = feeds.ingest_stock_returns(spark, data).where("asset_id < 3")
