@@ -1,7 +1,8 @@
 """Removing byte strings that occur earlier in the corpus, by sorting suffixes.
 
-The suffixes that may repeat (those around equal anchors) are sorted deep and
-shallow: first eight bytes at a time to a small depth, each step only within
+Segments that are equal as a whole are settled by their hash before. Of the
+different segments around equal anchors, the suffixes of the first of each are
+sorted deep and shallow: first eight bytes at a time to a small depth, each step only within
 groups that still agree. What then remains has long common prefixes, and is
 ordered as a blind trie does it: jump to the first place where members of a
 group differ at all, and branch there.
