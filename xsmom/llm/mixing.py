@@ -2,8 +2,9 @@
 
 Iterative proportional fitting: the tokens of each (source, language, topic)
 cell are scaled until the sums over every source, language and topic agree
-with their targets. The factor of a cell, relative to the largest, is the
-probability with which its documents are drawn.
+with their targets. Scaled to the number of tokens wanted in all, the factor of
+a cell says how often each of its documents is drawn: as many times as it has
+whole units, and once more with the rest as probability.
 """
 
 from __future__ import annotations
@@ -77,22 +78,26 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, f
     return fitted
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 17, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Every document (its columns ``keep``) with the probability of its cell and whether it is drawn.
+def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 17, total: float | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Every document (its columns ``keep``) with the number of ``copies`` drawn of it.
 
-    ``targets`` gives wanted shares by dimension and value. The draw depends on
-    the id and ``seed`` alone, so it can be repeated. Documents without words
-    carry no weight and are drawn.
+    ``targets`` gives wanted shares by dimension and value, ``total`` the number
+    of tokens to draw, by default as many as the corpus has. ``probability`` is
+    the chance that a document is drawn at all, ``sampled`` whether it is. The
+    draw depends on the id (without one, on the text) and ``seed`` alone, so it
+    can be repeated. Documents without words carry no weight and are drawn once.
     """
-    rows = stored(described(docs, keep), "mixing-documents")
+    draw = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    rows = stored(described(docs.withColumn("draw", draw), (*keep, "draw")), "mixing-documents")
     fitted = rake(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), targets, flatten)
-    ratio = fitted.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("ratio"))
-    chance = ratio.select(*DIMENSIONS, (F.col("ratio") / F.max("ratio").over(_all())).alias("probability"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    wanted = F.sum("tokens").over(_all()) if total is None else F.lit(float(total))
+    rates = fitted.select(*DIMENSIONS, (F.col("weight") / F.sum("weight").over(_all()) * wanted / F.col("tokens")).alias("rate"))
+    whole = F.floor("rate")
     return (
-        rows.join(chance, list(DIMENSIONS), "left")
-        .withColumn("probability", F.coalesce("probability", F.lit(1.0)))
-        .select(*keep, *DIMENSIONS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+        rows.join(rates, list(DIMENSIONS), "left")
+        .withColumn("rate", F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0))
+        .withColumn("copies", whole + (F.col("draw") < F.col("rate") - whole).cast("long"))
+        .select(*keep, *DIMENSIONS, "tokens", F.least("rate", F.lit(1.0)).alias("probability"), (F.col("copies") > 0).alias("sampled"), "copies")
     )
 
 
