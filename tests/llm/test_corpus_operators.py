@@ -205,6 +205,12 @@ def test_licenses(spark):
     assert got[4].labels == "" and got[5].labels == "cc-by-nc" and got[5].base_labels == ""
 
 
+def test_a_mention_is_no_notice(spark):
+    rows = [(1, "We compared the Mozilla Public License with other licences."), (2, "It ships in source and binary forms."), (3, "Some pictures are CC BY-NC, others are not.")]
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.labels, r.base_labels) for r in got} == {("", "")}
+
+
 @pytest.mark.parametrize("label", ["bsd", "cc-by-nc", "mpl"])
 def test_notices_that_many_documents_carry(spark, label):
     notice = licenses.TEMPLATES[label][0]
@@ -227,6 +233,23 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert total > 200 and right > 0.97
 
 
+def test_an_empty_language_is_one_like_any_other(spark):
+    # Invented texts in three made-up languages, one of them with an empty name.
+    words = {"en": "the and with there this", "de": "der und mit dort dieses", "": "oko upu ikki ollo ukku"}
+    rnd = random.Random(3)
+    rows = [(i, " ".join(rnd.choices(words[lang].split(), k=30)), lang) for i, lang in enumerate(["en", "de", ""] * 30)]
+    got = _rows(language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert [got[i].lang_pred for i in range(90)] == [lang for _, _, lang in rows]
+
+
+def test_words_that_differ_in_nul_characters(spark):
+    # Corrupted on purpose: the words are "a" with a growing number of NUL characters.
+    rows = [(1, " ".join("a" + "\0" * i for i in range(40))), (2, " ".join(["a"] * 6)), (3, " ".join(["a\0"] * 6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _rows(substrings.drop_repeated_passages(docs))[1].n_removed == 0
+    assert {i: r.component_id for i, r in _rows(jaccard.near_duplicates(docs)).items()} == {1: 1, 2: 2, 3: 3}
+
+
 def test_texts_without_letters_have_no_language(docs):
     got = _rows(language.identify(docs))
     assert len(got) == len(TEXTS)

@@ -98,7 +98,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     update_groups(spark, incoming, groups, progress)
     grouped = rows.join(read_groups(spark, groups), "digest")
     texts = docs.select(F.col("doc_id").alias("id"), F.input_file_name().alias("file"), "text")
-    hits = grouped.where("group_size > 1").select("digest", "doc_id", "locator")
+    hits = stored(grouped.where("group_size > 1").select("digest", "doc_id", "locator"), "exact-hits")
     full = hits.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("file") == F.col("locator"))).select("digest", "doc_id", "locator", without_space("text").alias("bare"))
     clashes = stored(full.groupBy("digest").agg(F.min("bare").alias("a"), F.max("bare").alias("b")).where("a <> b").select("digest"), "exact-clashes")
     if clashes.isEmpty():

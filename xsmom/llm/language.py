@@ -8,6 +8,7 @@ then between the languages of that family, which resemble each other most.
 from __future__ import annotations
 
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -85,12 +86,19 @@ def _fit(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"level": [first["level"]], "a": [first["a"]], "b": [first["b"]], "weights": [weights], "bias": [bias]})
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list]:
-    """Planes between families (under the key ``""``) and between the languages of each family.
+class Model(NamedTuple):
+    """The classes of a level with the planes (a, b, weights, bias) between each two of them: families, and the languages of each family."""
+
+    families: tuple[list[str], list]
+    languages: dict[str, tuple[list[str], list]]
+
+
+def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
+    """Planes between families and between the languages of each family.
 
     Takes at most ``sample`` documents of each language, spread by a hash of
     their id, and fits each pair of classes in a task of its own. Rows without
-    text or language are passed over.
+    text or language are passed over; an empty language is one like any other.
     """
     usable = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -101,14 +109,17 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> dict[str, list]:
     members: dict[str, list[str]] = {}
     for lang, name in sorted(rows.select("lang", "family").distinct().collect()):
         members.setdefault(name, []).append(lang)
-    model = {"": (sorted(members), [])} | {name: (langs, []) for name, langs in members.items()}
-    duels = [F.struct(F.lit(level).alias("level"), F.lit(a).alias("a"), F.lit(b).alias("b")) for level, (classes, _) in model.items() for a, b in combinations(classes, 2)]
+    model = Model((sorted(members), []), {name: (langs, []) for name, langs in members.items()})
+    # The level of a duel is its family, or null between families.
+    levels = [(None, model.families), *model.languages.items()]
+    duels = [F.struct(F.lit(level).cast("string").alias("level"), F.lit(a).alias("a"), F.lit(b).alias("b")) for level, (classes, _) in levels for a, b in combinations(classes, 2)]
     if duels:
-        own = lambda d: F.when(d["level"] == "", F.col("family")).when(d["level"] == F.col("family"), F.col("lang"))
+        own = lambda d: F.when(d["level"].isNull(), F.col("family")).when(d["level"] == F.col("family"), F.col("lang"))
         fights = F.filter(F.array(*duels), lambda d: (own(d) == d["a"]) | (own(d) == d["b"]))
         pairs = rows.select("text", "family", "lang", F.explode(fights).alias("d")).select("text", own(F.col("d")).alias("own"), "d.level", "d.a", "d.b")
         for r in pairs.groupBy("level", "a", "b").applyInPandas(_fit, "level string, a string, b string, weights array<double>, bias double").collect():
-            model[r.level][1].append((r.a, r.b, np.array(r.weights), r.bias))
+            planes = model.families[1] if r.level is None else model.languages[r.level][1]
+            planes.append((r.a, r.b, np.array(r.weights), r.bias))
     return model
 
 
@@ -125,8 +136,8 @@ def _decide(classes: list[str], planes: list, x: np.ndarray) -> tuple[str, float
     return best, float(chance[best] % len(classes) / (len(classes) - 1)) if len(classes) > 2 else float(chance[best] - 2)
 
 
-def predict(docs: DataFrame, model: dict[str, list], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every document, its lang_pred and score (0 to 1).
+def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``keep`` of every document, its language and the score of that (0 to 1), called ``names``.
 
     Null texts, texts without a letter and all texts under a model that has
     seen no language are ``und`` with score 0.
@@ -136,20 +147,20 @@ def predict(docs: DataFrame, model: dict[str, list], keep: tuple[str, ...] = ("d
 
     def label(text: str | None) -> tuple[str, float]:
         model = shared.value
-        if text is None or not letter.search(text) or not model[""][0]:
+        if text is None or not letter.search(text) or not model.families[0]:
             return UNKNOWN, 0.0
         x = frequencies(text)
-        family, p = _decide(*model[""], x)
-        lang, q = _decide(*model[family], x)
+        family, p = _decide(*model.families, x)
+        lang, q = _decide(*model.languages[family], x)
         return lang, min(1.0, p * q)
 
     def run(batches):
         for batch in batches:
             found = [label(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array([x for x, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())], names=[*keep, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array([x for x, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64())], names=[*keep, *names])
 
     kept = "".join(f"`{c}` {t}, " for c, t in docs.select(*keep).dtypes)
-    return docs.select(*dict.fromkeys((*keep, "text"))).mapInArrow(run, f"{kept}lang_pred string, score double")
+    return docs.select(*dict.fromkeys((*keep, "text"))).mapInArrow(run, f"{kept}`{names[0]}` string, `{names[1]}` double")
 
 
 def identify(docs: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The templates' words are indexed with their positions. How many documents hold
 each word is counted over the whole corpus. For every template whose key phrase
-stands in a document, the rarest of the template's words that the document has
-are looked up; if their positions lie as in the template, the document carries
-that licence. Each template is judged by its own words, so a document may carry
+stands in a document, the rarest of the template's words are looked up; if at
+least half of them lie as in the template, the document carries that licence.
+Words that the document lacks count against it, so a mere mention of a licence
+is no notice. Each template is judged by its own words, so a document may carry
 any number of notices.
 """
 
@@ -72,8 +73,8 @@ def scan(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("joined", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
 
     def template(label: str, notice: str, key: str) -> Column:
-        known = F.array(*[F.lit(w) for w in rare if w in notice.split()])
-        return F.when(F.contains("joined", F.lit(f" {key} ")), F.struct(F.lit(label).alias("label"), F.slice(F.array_intersect(known, "words"), 1, LOOKED_UP).alias("keys")))
+        keys = F.array(*[F.lit(w) for w in [w for w in rare if w in notice.split()][:LOOKED_UP]])
+        return F.when(F.contains("joined", F.lit(f" {key} ")), F.struct(F.lit(label).alias("label"), keys.alias("keys")))
 
     rows = rows.withColumn("templates", F.array_compact(F.array(*[template(label, *t) for label, t in TEMPLATES.items()])))
     rows = rows.withColumn("keys", F.array_distinct(F.flatten("templates.keys")))

@@ -58,8 +58,9 @@ def word_hashes(raw: np.ndarray, edges: tuple[np.ndarray, np.ndarray] | None = N
             out[i] = int.from_bytes(blake2b(raw[at:to].tobytes(), digest_size=8).digest(), "little")
         else:
             sums = np.zeros(to - at + 1, np.uint64)
-            np.add.accumulate(raw[at:to].astype(np.uint64) * _POWER[: to - at], out=sums[1:])
-            out[i:j] = (sums[ends[i:j] - at] - sums[starts[i:j] - at]) * _INVERSE[starts[i:j] - at]
+            # A byte counts for one more than its value, and the length is added, so that NUL bytes tell words apart.
+            np.add.accumulate((raw[at:to].astype(np.uint64) + np.uint64(1)) * _POWER[: to - at], out=sums[1:])
+            out[i:j] = (sums[ends[i:j] - at] - sums[starts[i:j] - at]) * _INVERSE[starts[i:j] - at] + (ends[i:j] - starts[i:j]).astype(np.uint64)
         i = j
     return mixed(out)
 
