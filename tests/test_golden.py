@@ -46,7 +46,7 @@ def wide(spark):
 
 @pytest.fixture(scope="module")
 def signals(wide):
-    return sector.sector_signals(ingest.sector_panel(wide), lookback=2).cache()
+    return sector.sector_signals(ingest.sector_panel(wide), lookback=2)
 
 
 @pytest.fixture(scope="module")

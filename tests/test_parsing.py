@@ -37,6 +37,7 @@ CASES = [
     ("+3%", 0.03, False, 0.03, False),
     ("1e3%", None, True, None, True),
     ("1.5%%", 0.015, False, None, True),
+    ("1.5\n%", None, True, None, True),
 ]
 
 

@@ -22,9 +22,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, at most one decimal point, no exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Six digits, the last two a month 01-12.
-MONTH_LABEL = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+MONTH_LABEL = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 PARSERS = ("strict", "coerce", "suffix")
 
