@@ -21,7 +21,7 @@ from xsmom.llm.tables import read, stored
 
 # A component x becomes floor(SCALE * x), of at most LARGEST, so that sums of squares stay exact.
 SCALE = 256
-LARGEST = 1 << 24
+LARGEST = 1 << 20
 CLUSTERS = 40
 ROUNDS = 5
 COLUMNS = "cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string"
