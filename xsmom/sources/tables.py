@@ -7,11 +7,15 @@ universe so that a study of one universe reads only its own files.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xsmom.session import checkpoint_dir
+
 # Columns of the wide sector feed that are not sectors.
 WIDE_NON_ASSET_COLUMNS = ("universe_id", "mdate", "rf", "mkt_rf", "loaded_at")
 
@@ -25,6 +29,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's own tables, below the checkpoint folder that all executors share.
+
+    Without such a setting only a local session gets one, in the machine's temporary folder.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix=f"{name}-")
+
+
 def read_returns_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a wide return CSV with a header, every column as text.
 
