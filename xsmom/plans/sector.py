@@ -34,7 +34,7 @@ from xsmom.operators.stability import (
 from xsmom.operators.stability import rank_persistence
 from xsmom.operators.wealth import max_drawdown, wealth_curves
 from xsmom.plans.stock import spread_study
-from xsmom.sources.tables import asset_columns, read_table, write_csv, write_csv_by_universe
+from xsmom.sources.tables import asset_columns, read_table, read_wide_files, write_csv, write_csv_by_universe
 
 U = ("universe_id",)
 
@@ -95,6 +95,42 @@ def spread_study_of_feed(raw_wide: DataFrame, start: str | None = None, k: int =
     return spread_study(series, ingest.sector_factor_series(raw_wide), 6)
 
 
+def studies_by_start(raw_wide: DataFrame, starts: tuple[str | None, ...] = (None,), k: int = 15) -> DataFrame:
+    """Rank study figures and the long-short study of a wide feed, over the months from each start date on.
+
+    Signals still use the returns before a start; None stands for the whole
+    history. A row for each universe and start with a month in which all
+    sectors have a signal. All starts run in one plan: a universe from one start
+    on is treated as a universe of its own.
+    """
+    begins = F.explode(F.array(*[F.lit(s).cast("date") for s in starts])).alias("start")
+
+    def from_start(df: DataFrame) -> DataFrame:
+        rows = df.select("*", begins).where(F.col("start").isNull() | (F.col("period") >= F.col("start")))
+        return rows.withColumn("universe_id", F.struct("universe_id", "start")).drop("start")
+
+    signals = from_start(sector_signals(ingest.sector_panel(raw_wide)))
+    matrix = rank_matrix(signals)
+    stats = best_worst_halves(asset_rank_stats(matrix, U, "asset", "asset_ord"), U, "avg_rank", "asset_ord")
+    ranks = stats.groupBy("universe_id").agg(
+        F.max("n_months").alias("n_months"),
+        F.avg("rank_vol").alias("mean_rank_vol"),
+        F.avg(F.when(F.col("in_best"), F.col("avg_rank"))).alias("best_mean_rank"),
+        F.avg(F.when(F.col("in_worst"), F.col("avg_rank"))).alias("worst_mean_rank"),
+    )
+    study = spread_study(topk_series(signals, k), from_start(ingest.sector_factor_series(raw_wide)), 6)
+    figures = ("mean", "sharpe_annual", "alpha", "beta", "se_alpha", "se_beta", "hac_se_alpha", "hac_se_beta")
+    return ranks.join(study, "universe_id", "left").select(
+        "universe_id.universe_id", "universe_id.start", "n_months", "mean_rank_vol", "best_mean_rank", "worst_mean_rank",
+        "first_period", "last_period", F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"), *figures,
+    )
+
+
+def csv_study(spark: SparkSession, folder: str, starts: tuple[str | None, ...] = (None,)) -> DataFrame:
+    """The rank study and the long-short study straight from wide CSV files (see ``read_wide_files``)."""
+    return studies_by_start(read_wide_files(spark, folder), starts)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sector_returns_wide")
 

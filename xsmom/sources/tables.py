@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from xsmom.session import checkpoint_dir
 
+# Texts survive in CSV files as they are, also with commas, quotes, line breaks and outer white space.
+CSV_TEXT = {"quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Columns of the wide sector feed that are not sectors.
 WIDE_NON_ASSET_COLUMNS = ("universe_id", "mdate", "rf", "mkt_rf", "loaded_at")
 
@@ -47,7 +50,7 @@ def read_returns_csv(spark: SparkSession, path: str) -> DataFrame:
 
     No schema inference pass is made: the percent parsers read the text.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).options(**CSV_TEXT).csv(path)
 
 
 def read_wide_feed_csv(spark: SparkSession, path: str, universe_id: int, rf: str = "Rf", mkt_rf: str = "MktRf") -> DataFrame:
@@ -60,6 +63,28 @@ def read_wide_feed_csv(spark: SparkSession, path: str, universe_id: int, rf: str
     return wide.select(F.lit(universe_id).cast("long").alias("universe_id"), "*", F.lit(None).cast("timestamp").alias("loaded_at"))
 
 
+def write_wide_files(wide: DataFrame, folder: str, rf: str = "Rf", mkt_rf: str = "MktRf") -> None:
+    """Write a wide feed as CSV files with a header, in a folder for each universe.
+
+    A file has a column ``mdate``, one for each asset, then the factors. A
+    universe holds a row for each month, so one task writes one file.
+    """
+    named = {"rf": rf, "mkt_rf": mkt_rf}
+    columns = ["universe_id", "mdate", *asset_columns(wide), *named]
+    rows = wide.select(*columns).withColumnsRenamed(named).repartition("universe_id")
+    rows.write.partitionBy("universe_id").option("header", True).options(**CSV_TEXT).csv(folder)
+
+
+def read_wide_files(spark: SparkSession, folder: str, rf: str = "Rf", mkt_rf: str = "MktRf") -> DataFrame:
+    """Wide CSV files, in a folder ``universe_id=...`` each, in the shape of the wide sector feed.
+
+    The files share one header, with any number of asset columns. They carry no load time.
+    """
+    wide = read_returns_csv(spark, folder).withColumnsRenamed({rf: "rf", mkt_rf: "mkt_rf"})
+    columns = [c for c in wide.columns if c != "universe_id"]
+    return wide.select(F.col("universe_id").cast("long").alias("universe_id"), *columns, F.lit(None).cast("timestamp").alias("loaded_at"))
+
+
 def asset_columns(wide: DataFrame, exclude: Sequence[str] = WIDE_NON_ASSET_COLUMNS) -> list[str]:
     """Asset columns of a wide return table, in table order."""
     skip = set(exclude)

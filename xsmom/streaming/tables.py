@@ -20,6 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PARTITION = "period"
+FILE = "_file"
+COMPACTION = "compaction"
+# Size that the files of a month are brought to.
+FILE_BYTES = 128 << 20
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -84,7 +88,8 @@ def finish_rewrite(spark: SparkSession, path: str, batch_id: int | str, sort_by:
     if not _is_pending(spark, staging):
         return
     staged = spark.read.parquet(staging)
-    out = staged.hint("rebalance", PARTITION)
+    # Rows that were given a file of their month keep to it.
+    out = staged.repartition(PARTITION, FILE).drop(FILE) if FILE in staged.columns else staged.hint("rebalance", PARTITION)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     (
@@ -116,6 +121,7 @@ def merge_greatest(
     months = touched_months(updates)
     if not months:
         return []
+    finish_rewrite(spark, path, COMPACTION, key)
     cols = [f.split()[0] for f in schema.split(",")]
     fresh = updates.select(*cols)
     if table_exists(spark, path):
@@ -125,3 +131,28 @@ def merge_greatest(
     merged = fresh.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
     rewrite_months(spark, path, merged, batch_id, sort_by=list(key))
     return months
+
+
+def month_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Per month: how many files hold its rows, and their size in ``bytes``."""
+    files = read_table(spark, path, schema).select(PARTITION, "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def compact_months(spark: SparkSession, path: str, schema: str, key: Sequence[str], file_bytes: int = FILE_BYTES) -> list:
+    """Rewrite the months that are held in more files than their size calls for; returns these months.
+
+    Rows are dealt to the files by key. The months are staged whole before any
+    is replaced. After a stop midway the next merge or compaction first puts the
+    staged months in place, so no row is lost or doubled. No merge may run at
+    the same time.
+    """
+    finish_rewrite(spark, path, COMPACTION, key)
+    wanted = F.ceil(F.col("bytes") / file_bytes)
+    scattered = month_files(spark, path, schema).where(F.col("files") > wanted).select(PARTITION, wanted.alias("_wanted"))
+    months = [r[0] for r in scattered.collect()]
+    if months:
+        rows = read_table(spark, path, schema).where(F.col(PARTITION).isin(months)).join(F.broadcast(scattered), PARTITION)
+        rows = rows.withColumn(FILE, F.pmod(F.xxhash64(*key), F.col("_wanted"))).drop("_wanted")
+        rewrite_months(spark, path, rows, COMPACTION, sort_by=key)
+    return months
