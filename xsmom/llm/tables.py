@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from xsmom.session import checkpoint_dir
 
@@ -37,3 +38,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows of a few numbers each that every executor can hold.
+FEW = 1_000_000
+
+
+def few(df: DataFrame, limit: int = FEW) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, to be sent to all executors in a join if it has at most ``limit`` rows.
+
+    The other side, such as texts, then stays where it is. A larger table is
+    joined as Spark sees fit.
+    """
+    return F.broadcast(df) if df.count() <= limit else df
