@@ -121,7 +121,8 @@ def merge_greatest(
     months = touched_months(updates)
     if not months:
         return []
-    finish_rewrite(spark, path, COMPACTION, key)
+    if _is_pending(spark, _staging(path, COMPACTION)):
+        finish_rewrite(spark, path, COMPACTION, key)
     cols = [f.split()[0] for f in schema.split(",")]
     fresh = updates.select(*cols)
     if table_exists(spark, path):
