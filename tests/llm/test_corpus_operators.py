@@ -267,3 +267,36 @@ def test_tables_without_rows(empty):
     for operator in (exact.exact_duplicates, jaccard.near_duplicates, substrings.drop_repeated_passages, suffixes.drop_repeated_strings, packing.packed_documents, language.identify, mixing.mix, licenses.scan):
         assert operator(empty).count() == 0, operator.__name__
     assert quality.apply_rules(empty, empty.select("doc_id", F.lit(1).alias("quality"))).count() == 0
+
+
+def test_parities_never_exceed_the_difference():
+    draw = np.random.default_rng(5)
+    for size, other in ((1, 1), (40, 3), (300, 2000), (5000, 5000)):
+        pool = draw.integers(0, 1 << 63, size + other).astype(np.uint64)
+        for shared in (0, min(size, other) // 2, min(size, other)):
+            x, y = np.unique(pool[:size]), np.unique(np.r_[pool[:shared], pool[size : size + other - shared]])
+            different = len(np.setxor1d(x, y))
+            least = jaccard._apart(jaccard._parities(x), jaccard._parities(y))
+            assert least <= different and (different == 0 or least > 0 or different % 2 == 0)
+
+
+def test_many_texts_nearly_alike(spark):
+    # Made-up words: a common text with 14 to 60 words changed in each copy, so that some pairs are just alike enough.
+    draw = np.random.default_rng(7)
+    base, texts = [f"w{i}" for i in range(400)], []
+    for i in range(150):
+        words, start = list(base), int(draw.integers(0, 300))
+        for j in range(start, start + int(draw.integers(14, 60))):
+            words[j] = f"own{i}x{j}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 80 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if x == old else x for x in label]
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, direct=8).collect()} == dict(enumerate(label))
+    assert len(set(label)) > 1
