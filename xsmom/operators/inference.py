@@ -39,6 +39,19 @@ def mean_with_errors(series: DataFrame, by: Sequence[str], value: str, maxlags:
     )
 
 
+def circular_blocks(n: int, resamples: int, block: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """First rows and lengths of the blocks that make up each resample of ``n`` rows; the last block is cut to fit."""
+    starts = np.random.default_rng(seed).integers(0, n, (resamples, -(-n // block)))
+    length = np.full(starts.shape[1], block)
+    length[-1] = n - block * (len(length) - 1)
+    return starts, length
+
+
+def group_seed(key: list) -> int:
+    """A seed that depends on the group's key alone, so that a repeated run draws the same."""
+    return int(pd.util.hash_array(np.array([repr(key)], object))[0])
+
+
 def block_sharpe_ratios(x: np.ndarray, resamples: int, block: int, seed: int, periods_per_year: int = 12) -> np.ndarray:
     """Annual Sharpe ratios of resamples of a series, drawn in circular blocks.
 
@@ -49,9 +62,7 @@ def block_sharpe_ratios(x: np.ndarray, resamples: int, block: int, seed: int, pe
     centre = x.mean()
     around = np.resize(x - centre, n + block)
     runs = [np.r_[0.0, np.cumsum(v)] for v in (around, around * around)]
-    starts = np.random.default_rng(seed).integers(0, n, (resamples, -(-n // block)))
-    length = np.full(starts.shape[1], block)
-    length[-1] = n - block * (len(length) - 1)
+    starts, length = circular_blocks(n, resamples, block, seed)
     total, squares = ((r[starts + length] - r[starts]).sum(axis=1) for r in runs)
     variance = (squares - total * total / n) / (n - 1)
     some = variance > 1e-12 * squares.max(initial=0.0) / n
@@ -73,8 +84,7 @@ def sharpe_intervals(series: DataFrame, by: Sequence[str] = ("universe_id",), va
         if len(x) < minimum or not deviation > 1e-12:
             return pd.DataFrame(columns=columns)
         key = [frame[c].iloc[0] for c in by]
-        seed = int(pd.util.hash_array(np.array([repr(key)], object))[0])
-        drawn = block_sharpe_ratios(x, resamples, block, seed)
+        drawn = block_sharpe_ratios(x, resamples, block, group_seed(key))
         low, high = np.quantile(drawn, (0.025, 0.975))
         return pd.DataFrame([(*key, len(x), x.mean() / deviation * np.sqrt(12), low, high, (drawn < 0).mean())], columns=columns)
 
@@ -83,3 +93,44 @@ def sharpe_intervals(series: DataFrame, by: Sequence[str] = ("universe_id",), va
     schema = "".join(f"{c} {kinds[c]}, " for c in by) + "n_obs bigint, sharpe_annual double, ci_low double, ci_high double, p_negative double"
     rows = series.where(F.col(value).isNotNull()).select(*by, "period", F.round(value, digits).alias(value))
     return rows.groupBy(*by).applyInPandas(resample, schema)
+
+
+def block_luck(x: np.ndarray, starts: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """How many standard errors the mean of each resample lies above that of the series.
+
+    ``x`` is NaN in months without a value. A resample that draws none of the
+    others has no luck (minus infinity).
+    """
+    there = ~np.isnan(x)
+    n, error = there.sum(), np.nanstd(x, ddof=1) / np.sqrt(there.sum())
+    runs = [np.r_[0.0, np.cumsum(np.resize(v, len(x) + length.max()))] for v in (np.where(there, x - np.nanmean(x), 0.0), there.astype(float))]
+    total, drawn = ((r[starts + length] - r[starts]).sum(axis=1) for r in runs)
+    return np.where(drawn > 0, total / np.maximum(drawn, 1) / error, -np.inf)
+
+
+def best_of_many(series: DataFrame, by: str = "universe_id", member: str = "config_id", value: str = "spread", resamples: int = 20_000, block: int = 12, minimum: int = 24, digits: int = 12) -> DataFrame:
+    """Per group: the member with the highest t-statistic, and the chance to reach it without any true mean.
+
+    ``p_single`` looks at that member alone, ``p_value`` at the luckiest of all
+    members, drawn in the same months. Members with fewer than ``minimum``
+    months or without deviation take no part; a group without members has no
+    row. A task holds one group: a row for each month and member.
+    """
+
+    def test(frame: pd.DataFrame) -> pd.DataFrame:
+        table = frame.pivot(index="period", columns=member, values=value).sort_index()
+        table = table.loc[:, (table.count() >= minimum) & (table.std(ddof=1) >= 1e-12)].dropna(how="all")
+        if table.empty:
+            return pd.DataFrame(columns=columns)
+        t = (table.mean() / (table.std(ddof=1) / np.sqrt(table.count()))).round(12).sort_index()
+        best, reached = t.idxmax(), t.max()
+        starts, length = circular_blocks(len(table), resamples, block, group_seed([frame[by].iloc[0]]))
+        luck = {c: block_luck(table[c].to_numpy(), starts, length) for c in table}
+        single, any_ = ((x >= reached).mean() for x in (luck[best], np.maximum.reduce(list(luck.values()))))
+        return pd.DataFrame([(frame[by].iloc[0], len(table), table.shape[1], best, reached, single, any_)], columns=columns)
+
+    columns = [by, "n_months", "n_configs", "best_config", "t_stat", "p_single", "p_value"]
+    kinds = dict(series.dtypes)
+    schema = f"{by} {kinds[by]}, n_months bigint, n_configs bigint, best_config {kinds[member]}, t_stat double, p_single double, p_value double"
+    rows = series.where(F.col(value).isNotNull()).select(by, member, "period", F.round(value, digits).alias(value))
+    return rows.groupBy(by).applyInPandas(test, schema)

@@ -78,3 +78,30 @@ def known_signals(cells: DataFrame, calendar: DataFrame, lookback: int = 12, by:
         .where(F.col("signal").isNotNull())
         .select(*by, asset, F.col("next_period").alias("period"), "signal", F.col("_next_ret").alias("ret"))
     )
+
+
+def value_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every value each cell of the corrected panel has had, from ``valid_from`` until ``valid_to`` (NULL: still).
+
+    The latest load of a cell holds until a later one, or for good until its
+    first correction; from then on only corrections count. At one moment the
+    greatest text wins among loads and the greatest id among corrections.
+    A load or correction that changes nothing starts no new span, and a deleted
+    cell has none until it returns.
+    """
+    cell = ("universe_id", "asset_id", "label")
+    label = strip_text("mdate").alias("label")
+    loads = raw.select("universe_id", "asset_id", label, F.col("loaded_at").alias("at"), F.lit(0).cast("bigint").alias("fix"), "ret", F.lit(True).alias("there"))
+    fixes = corrections.select(
+        "universe_id", "asset_id", label, F.col("revised_at").alias("at"), F.col("correction_id").alias("fix"), "ret", (F.col("op") == "upsert").alias("there")
+    )
+    events = loads.withColumn("fixed", F.lit(False)).unionByName(fixes.withColumn("fixed", F.lit(True))).where(month_is_valid("label") & F.col("at").isNotNull())
+    order = Window.partitionBy(*cell).orderBy("at", "fixed", "fix", "ret")
+    past = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = ~F.lead("at").over(order).eqNullSafe(F.col("at"))
+    states = events.withColumn("holds", last & (F.col("fixed") == F.max("fixed").over(past))).where("holds")
+    states = states.withColumn("ret", F.when(F.col("there"), strict_percent_value("ret")))
+    time = Window.partitionBy(*cell).orderBy("at")
+    same = F.col("there").eqNullSafe(F.lag("there", 1, False).over(time)) & F.col("ret").eqNullSafe(F.lag("ret").over(time))
+    spans = states.withColumn("same", same).where("not same").withColumn("valid_to", F.lead("at").over(time)).where("there")
+    return spans.select("universe_id", "asset_id", parse_month("label").alias("period"), "ret", F.col("at").alias("valid_from"), "valid_to")

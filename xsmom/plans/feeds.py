@@ -18,7 +18,8 @@ from xsmom.functions.parsing import (
     suffix_percent_value,
 )
 from xsmom.operators import ingest
-from xsmom.sources.tables import read_table, write_partitioned
+from xsmom.operators.vintages import value_history
+from xsmom.sources.tables import read_table, work_folder, write_partitioned
 
 
 def ingest_stock_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,17 @@ def apply_return_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.apply_corrections(panel, read_table(spark, data_dir, "return_corrections"))
 
 
+def return_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Every value each stock return has had, with the span of time in which it held.
+
+    Writes the history to ``history_path`` (a new work folder if not given) and returns what it wrote.
+    """
+    path = history_path or f"{work_folder(spark, 'return-history')}/history"
+    history = value_history(read_table(spark, data_dir, "stock_returns"), read_table(spark, data_dir, "return_corrections"))
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stock_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of load figures: rows read, rows with a usable month, bad and quarantined rows."""
     return ingest.stock_load_counts(read_table(spark, data_dir, "stock_returns"))

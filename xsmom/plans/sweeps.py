@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from xsmom.functions.parsing import percent_value
 from xsmom.operators import ingest
+from xsmom.operators.inference import best_of_many
 from xsmom.operators.panel import trailing_means, with_period_idx
 from xsmom.operators.portfolio import sharpe_stats
 from xsmom.operators.ranks import rounded
@@ -200,6 +201,13 @@ def config_sweep_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_stock(ingest.clean_stock_panel(raw), factors, load_configs(spark, data_dir), ingest.stock_calendar(raw))
 
 
+def sweep_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the best configuration of each stock universe earned more than the luckiest of as many would by chance."""
+    raw, configs = read_table(spark, data_dir, "stock_returns"), load_configs(spark, data_dir)
+    panel = with_period_idx(ingest.clean_stock_panel(raw), ("universe_id",), ingest.stock_calendar(raw))
+    return best_of_many(_stock_spreads(trailing_means(panel, sorted({c["lookback"] for c in configs})), configs))
+
+
 def _read_as(parser: str) -> str:
     """Parsers that give the same values share one reading (coerce reads like strict)."""
     return "suffix" if parser == "suffix" else "strict"
