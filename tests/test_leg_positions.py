@@ -8,6 +8,7 @@ import pytest
 
 from xsmom.operators.ranks import leg_positions
 from xsmom.plans.backtests import overlapping_returns
+from xsmom.plans.sweeps import _stock_spreads
 
 
 def _shuffles_of_the_panel(df):
@@ -40,3 +41,8 @@ def panel(spark):
 
 def test_holding_periods_deal_cells_out_by_month_once(panel):
     assert _shuffles_of_the_panel(overlapping_returns(panel.drop("signal_3", "signal_6"), (3, 6), (1, 3))) == 1
+
+
+def test_a_sweep_deals_cells_out_by_month_once(panel):
+    configs = [{"config_id": i, "lookback": lb, "k": k} for i, (lb, k) in enumerate([(3, 5), (6, 5), (6, 10)])]
+    assert _shuffles_of_the_panel(_stock_spreads(panel, configs)) == 1

@@ -25,7 +25,7 @@ from xsmom.operators import ingest
 from xsmom.operators.inference import best_of_many
 from xsmom.operators.panel import trailing_means, with_period_idx
 from xsmom.operators.portfolio import sharpe_stats
-from xsmom.operators.ranks import rounded
+from xsmom.operators.ranks import leg_positions, rounded
 from xsmom.operators.regression import hac_se, regression_moments
 from xsmom.sources.tables import read_table
 
@@ -128,47 +128,23 @@ def _stock_spreads(signals: DataFrame, configs: list[dict], order: str = "asset_
     """Monthly spreads of every configuration's top/bottom-k legs.
 
     Legs depend only on (lookback, k), and the k best of a month are the
-    first k of its kmax best under the same order, so the panel is stacked
-    once per *lookback*, not per configuration. Per (lookback, universe,
-    month) only the 2*kmax highest and the kmax lowest signals are kept (a
-    partial top-k before the shuffle); the count of high candidates,
-    min(signals, 2*kmax), decides the breadth rule (2k signals) for every k
-    without another pass over the panel. The candidates are expanded to each
-    k of their lookback and averaged per leg, and only then, one row per
-    month, copied to the configurations sharing that (lookback, k).
+    first k of its order by signal. So each cell is shuffled once, with the
+    signals of all lookbacks, and placed under each of them
+    (``leg_positions``). Only cells within the largest k of an end are
+    expanded to each k of their lookback and averaged per leg, and only then,
+    one row per month, copied to the configurations sharing that (lookback, k).
     """
     lookbacks = sorted({c["lookback"] for c in configs})
     ks = {lb: sorted({c["k"] for c in configs if c["lookback"] == lb}) for lb in lookbacks}
-    lb_month = ("lookback", "universe_id", "period")
-    kmax = F.create_map(*[x for lb in lookbacks for x in (F.lit(lb), F.lit(max(ks[lb])))])[F.col("lookback")]
     ks_of = F.create_map(*[x for lb in lookbacks for x in (F.lit(lb), F.array(*[F.lit(k) for k in ks[lb]]))])[F.col("lookback")]
-    top_all = max(max(v) for v in ks.values())
-
-    per_lookback = F.array(*[F.struct(F.lit(lb).alias("lookback"), F.col(f"signal_{lb}").alias("signal")) for lb in lookbacks])
-    s = (
-        signals.select("universe_id", "period", order, "ret", F.inline(per_lookback))
-        .where(F.col("signal").isNotNull())
-        .withColumn("_s", rounded("signal"))
-    )
-    part = Window.partitionBy(*lb_month)
-
-    def candidates(desc: bool, name: str, scale: int) -> DataFrame:
-        key = F.col("_s").desc() if desc else F.col("_s")
-        rn = F.row_number().over(part.orderBy(key, F.col(order)))
-        return s.withColumn("_rn", rn).where((F.col("_rn") <= scale * top_all) & (F.col("_rn") <= scale * kmax)).select(
-            *lb_month, "ret", F.lit(name).alias("_leg"), "_rn"
-        )
-
-    legs = candidates(True, "winner", 2).unionByName(candidates(False, "loser", 1))
-    member = F.col("_rn") <= F.col("k")
-    means = (
-        legs.select(*lb_month, "ret", "_leg", "_rn", F.explode(ks_of).alias("k"))
-        .groupBy(*lb_month, "k")
-        .agg(
-            F.avg(F.when(member & (F.col("_leg") == "winner"), F.col("ret"))).alias("winner"),
-            F.avg(F.when(member & (F.col("_leg") == "loser"), F.col("ret"))).alias("loser"),
-            F.count_if(F.col("_leg") == "winner").alias("_n"),
-        )
+    nearest = F.least("from_top", "from_bottom")
+
+    places = leg_positions(signals, {lb: f"signal_{lb}" for lb in lookbacks}, ("ret",), order=order)
+    legs = places.where(nearest <= max(max(v) for v in ks.values())).withColumn("k", F.explode(ks_of)).where(nearest <= F.col("k"))
+    means = legs.groupBy("universe_id", "period", "lookback", "k").agg(
+        F.avg(F.when(F.col("from_top") <= F.col("k"), F.col("ret"))).alias("winner"),
+        F.avg(F.when(F.col("from_bottom") <= F.col("k"), F.col("ret"))).alias("loser"),
+        F.first("n_signals").alias("_n"),
     )
     spreads = means.where((F.col("_n") >= 2 * F.col("k")) & F.col("winner").isNotNull() & F.col("loser").isNotNull())
     targets = F.array(*[
