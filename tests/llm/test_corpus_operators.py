@@ -300,3 +300,16 @@ def test_many_texts_nearly_alike(spark):
                 label = [new if x == old else x for x in label]
     assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, direct=8).collect()} == dict(enumerate(label))
     assert len(set(label)) > 1
+
+
+def test_a_set_compared_with_many_travels_once(spark, monkeypatch):
+    """Also where the second sets are too many for every executor, pairs are joined by one of their ends at a time."""
+    monkeypatch.setattr(jaccard, "LIGHT", 0)
+    made_up = {i: np.arange(i, 40 + i, dtype="<u8") for i in range(12)}
+    sets = spark.createDataFrame([(i, len(s), bytearray(s.tobytes()), bytearray(jaccard._parities(s))) for i, s in made_up.items()], "cls long, n long, shingles binary, parities binary")
+    pairs = spark.createDataFrame([(a, b) for a in range(12) for b in (0, 1) if a > b], "a long, b long")
+    beside = jaccard._beside(pairs, sets, "shingles")
+    assert not re.search(r"Join \[a#\d+L?, b#", beside._jdf.queryExecution().executedPlan().toString())
+    assert {(r.a, r.b): (bytes(r.x), bytes(r.y)) for r in beside.collect()} == {(a, b): (made_up[a].tobytes(), made_up[b].tobytes()) for a in range(12) for b in (0, 1) if a > b}
+    linked = {(r.a, r.b) for r in jaccard._links(pairs, sets).collect()}
+    assert linked == {(a, b) for a in range(12) for b in (0, 1) if a > b and 100 * (40 - a + b) >= 80 * (40 + a - b)}
