@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
 from xsmom.operators.panel import group_calendar, lag_periods, with_period_idx
+from xsmom.plans.stock import spread_series, stock_signals
 
 RAW = "universe_id bigint, asset_id bigint, mdate string, ret string, source string, loaded_at timestamp"
 
@@ -33,6 +34,13 @@ def test_an_assets_history_is_shuffled_once(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_both_legs_take_one_shuffle_by_month(spark):
+    raw = _raw(spark)
+    spreads = spread_series(stock_signals(ingest.clean_stock_panel(raw), calendar=ingest.stock_calendar(raw)), 2)
+    assert _shuffles(spreads) == ["universe_id, period", "universe_id, asset_id"]
+    assert {(round(r.winner, 9), round(r.loser, 9)) for r in spreads.collect()} == {(0.03, 0.01)}
+
+
 def test_months_are_numbered_across_gaps(spark):
     """Universe 1 lacks some months, universe 2 none, and universe 3 has one month only."""
     months = {1: [0, 1, 2, 5, 6, 11, 12, 30], 2: list(range(14)), 3: [7]}
