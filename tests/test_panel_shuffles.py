@@ -8,8 +8,9 @@ import re
 from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
-from xsmom.operators.panel import group_calendar, lag_periods, with_period_idx
+from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_period_idx
 from xsmom.plans.stock import spread_series, stock_signals
+from xsmom.plans.sweeps import _spreads, _stack, _topk_legs
 
 RAW = "universe_id bigint, asset_id bigint, mdate string, ret string, source string, loaded_at timestamp"
 
@@ -26,6 +27,12 @@ def _shuffles(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\(([^()]*asset_id[^()]*|[^()]*(?=, \d+\), REPARTITION_BY_NUM)), \d+\)", plan)
 
 
+def _all_shuffles(df) -> list[str]:
+    """The keys of every shuffle of the plan."""
+    plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"Exchange hashpartitioning\(([^()]*), \d+\)", plan)
+
+
 def test_an_assets_history_is_shuffled_once(spark):
     raw = _raw(spark)
     lagged = lag_periods(with_period_idx(ingest.clean_stock_panel(raw), calendar=ingest.stock_calendar(raw)))
@@ -51,3 +58,12 @@ def test_months_are_numbered_across_gaps(spark):
     assert len(got) == len(rows)
     assert all(r.period_idx == known[r.universe_id].index(r.period) + 1 for r in got)
     assert dict(with_period_idx(panel).select(F.col("period_idx")).dtypes) == {"period_idx": "int"}
+
+
+def test_cells_are_copied_to_configurations_after_the_shuffle(spark):
+    configs = [{"config_id": 1, "k": 1}, {"config_id": 2, "k": 2}]
+    cells = spark.createDataFrame([(1, dt.date(2000, 1, 1), a, a / 10) for a in range(1, 5)], "universe_id bigint, period date, asset_ord int, ret double")
+    stacked = _stack(dealt(cells, "universe_id", "period"), ["universe_id", "period", "asset_ord"], configs, {"signal": lambda c: F.col("ret"), "ret": lambda c: F.col("ret")})
+    spreads = _spreads(_topk_legs(stacked, configs, "asset_ord"))
+    assert _all_shuffles(spreads) == ["universe_id, period"]
+    assert {r.config_id: round(r.spread, 9) for r in spreads.collect()} == {1: 0.3, 2: 0.2}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xsmom.functions.parsing import percent_value
 from xsmom.operators import ingest
 from xsmom.operators.inference import best_of_many
-from xsmom.operators.panel import trailing_means, with_period_idx
+from xsmom.operators.panel import dealt, trailing_means, with_period_idx
 from xsmom.operators.portfolio import sharpe_stats
 from xsmom.operators.ranks import leg_positions, rounded
 from xsmom.operators.regression import hac_se, regression_moments
@@ -61,24 +61,16 @@ def _stack(df: DataFrame, keep: list[str], configs: list[dict], fields: dict) ->
 def _topk_legs(stacked: DataFrame, configs: list[dict], order: str) -> DataFrame:
     """Winner/loser flags of top/bottom-k legs with per-configuration k, months with 2k signals."""
     k = _lookup(configs, "k")
-    kmax = max(c["k"] for c in configs)
-    s = stacked.where(F.col("signal").isNotNull()).withColumn("_s", rounded("signal"))
     part = Window.partitionBy(*MONTH)
-    win = (
-        s.withColumn("_rn", F.row_number().over(part.orderBy(F.col("_s").desc(), F.col(order))))
-        .where((F.col("_rn") <= kmax) & (F.col("_rn") <= k))
-        .select(*MONTH, order, "ret", F.lit(True).alias("is_winner"), F.lit(False).alias("is_loser"))
-    )
-    lose = (
-        s.withColumn("_rn", F.row_number().over(part.orderBy(F.col("_s"), F.col(order))))
-        .where((F.col("_rn") <= kmax) & (F.col("_rn") <= k))
-        .select(*MONTH, order, "ret", F.lit(False).alias("is_winner"), F.lit(True).alias("is_loser"))
-    )
-    legs = win.unionByName(lose).groupBy(*MONTH, order).agg(
-        F.first("ret").alias("ret"), F.max("is_winner").alias("is_winner"), F.max("is_loser").alias("is_loser")
+    placed = (
+        stacked.where(F.col("signal").isNotNull())
+        .withColumn("_s", rounded("signal"))
+        .withColumn("is_winner", F.row_number().over(part.orderBy(F.col("_s").desc(), F.col(order))) <= k)
+        .withColumn("is_loser", F.row_number().over(part.orderBy(F.col("_s"), F.col(order))) <= k)
+        .withColumn("_n", F.count(F.lit(1)).over(part))
     )
-    broad = s.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2 * k)
-    return legs.join(broad.select(*MONTH), list(MONTH), "left_semi")
+    legs = placed.where((F.col("_n") >= 2 * k) & (F.col("is_winner") | F.col("is_loser")))
+    return legs.select(*MONTH, order, "ret", "is_winner", "is_loser")
 
 
 def _threshold_legs(stacked: DataFrame, configs: list[dict], order: str) -> DataFrame:
@@ -200,6 +192,7 @@ def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
 
     The wide feed is unpivoted once with every needed reading of the text as a
     column; each (reading, lookback) signal is a column of one window pass.
+    Cells are shuffled by month before they are copied to the configurations.
     Configurations with the same legs share them: only the first is ranked, and
     its monthly spreads are copied to the others.
     """
@@ -220,7 +213,7 @@ def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
         sharing.setdefault(_legs_key(c), []).append(c)
     ranked = [same[0] for same in sharing.values()]
     stacked = _stack(
-        signals,
+        dealt(signals.drop("asset", "period_idx"), "universe_id", "period"),
         ["universe_id", "period", "asset_ord"],
         ranked,
         {
@@ -233,15 +226,15 @@ def sweep_sector(raw_wide: DataFrame, configs: list[dict]) -> DataFrame:
     parts = []
     if topk_cfg:
         ids = [c["config_id"] for c in topk_cfg]
-        parts.append(_topk_legs(stacked.where(F.col("config_id").isin(ids)), topk_cfg, "asset_ord"))
+        parts.append(_spreads(_topk_legs(stacked.where(F.col("config_id").isin(ids)), topk_cfg, "asset_ord")))
     if rank_cfg:
         ids = [c["config_id"] for c in rank_cfg]
-        parts.append(_threshold_legs(stacked.where(F.col("config_id").isin(ids)), rank_cfg, "asset_ord"))
-    legs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        parts.append(_spreads(_threshold_legs(stacked.where(F.col("config_id").isin(ids)), rank_cfg, "asset_ord")))
+    spreads = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     members = F.create_map(*[
         x for same in sharing.values() for x in (F.lit(same[0]["config_id"]), F.array(*[F.lit(c["config_id"]) for c in same]))
     ])
-    series = _spreads(legs).withColumn("config_id", F.explode(members[F.col("config_id")]))
+    series = spreads.withColumn("config_id", F.explode(members[F.col("config_id")]))
     factor_cols = kept.select(
         "universe_id", "period", *[percent_value("mkt_rf", p).alias(f"mkt_{p}") for p in readings]
     )
