@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
 from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_period_idx
+from xsmom.operators.stability import rank_persistence
 from xsmom.plans.stock import spread_series, stock_signals
 from xsmom.plans.sweeps import _spreads, _stack, _topk_legs
 
@@ -60,6 +61,15 @@ def test_months_are_numbered_across_gaps(spark):
     assert dict(with_period_idx(panel).select(F.col("period_idx")).dtypes) == {"period_idx": "int"}
 
 
+def test_pairs_are_ranked_twice_after_one_shuffle(spark):
+    """No month holds more rows than a task can rank, so both rankings happen where the month is."""
+    rows = [(1, a, dt.date(2000, m, 1), m, float((a * m) % 7)) for a in range(5) for m in (1, 2, 3)]
+    signals = spark.createDataFrame(rows, "universe_id bigint, asset_id bigint, period date, period_idx int, signal double")
+    result = rank_persistence(signals)
+    assert _all_shuffles(result) == ["universe_id, period"]
+    assert {r.period.month: r.n_pairs for r in result.collect()} == {2: 5, 3: 5}
+
+
 def test_cells_are_copied_to_configurations_after_the_shuffle(spark):
     configs = [{"config_id": 1, "k": 1}, {"config_id": 2, "k": 2}]
     cells = spark.createDataFrame([(1, dt.date(2000, 1, 1), a, a / 10) for a in range(1, 5)], "universe_id bigint, period date, asset_ord int, ret double")
