@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -313,3 +314,17 @@ def test_a_set_compared_with_many_travels_once(spark, monkeypatch):
     assert {(r.a, r.b): (bytes(r.x), bytes(r.y)) for r in beside.collect()} == {(a, b): (made_up[a].tobytes(), made_up[b].tobytes()) for a in range(12) for b in (0, 1) if a > b}
     linked = {(r.a, r.b) for r in jaccard._links(pairs, sets).collect()}
     assert linked == {(a, b) for a in range(12) for b in (0, 1) if a > b and 100 * (40 - a + b) >= 80 * (40 + a - b)}
+
+
+def test_dealing_out_shingles_takes_little_memory():
+    """A task gathers ``FLUSH`` shingles at a time; passing them on must leave room for others on the machine."""
+    rng = np.random.default_rng(5)
+    tokens = np.zeros(jaccard.FLUSH, jaccard.TOKEN)
+    tokens["token"] = rng.integers(0, 1 << 63, len(tokens))
+    tracemalloc.start()
+    rows = jaccard._dealt_out([tokens[:1000], tokens[1000:]], [], [], 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    back = np.concatenate([np.frombuffer(x, jaccard.TOKEN) for x in rows["items"].to_pylist()])
+    assert sorted(back["token"]) == sorted(tokens["token"])
