@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xsmom.operators import ingest
 from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_period_idx
 from xsmom.operators.stability import rank_persistence
+from xsmom.plans.sector import sector_signals
 from xsmom.plans.stock import spread_series, stock_signals
 from xsmom.plans.sweeps import _spreads, _stack, _topk_legs
 
@@ -77,3 +78,11 @@ def test_cells_are_copied_to_configurations_after_the_shuffle(spark):
     spreads = _spreads(_topk_legs(stacked, configs, "asset_ord"))
     assert _all_shuffles(spreads) == ["universe_id, period"]
     assert {r.config_id: round(r.spread, 9) for r in spreads.collect()} == {1: 0.3, 2: 0.2}
+
+
+def test_sector_months_are_dealt_to_all_tasks_before_they_are_unpivoted(spark):
+    wide = spark.createDataFrame([(u, f"2000{m:02d}", "1%", "1%", f"{m}%", "2%", dt.datetime(2001, 1, 1)) for u in (1, 2) for m in range(1, 5)], "universe_id bigint, mdate string, rf string, mkt_rf string, autos string, banks string, loaded_at timestamp")
+    signals = sector_signals(ingest.sector_panel(wide), 2)
+    assert _shuffles(signals) == ["universe_id"]
+    found = {(r.period.month, r.asset): r.signal and round(r.signal, 9) for r in signals.where("universe_id = 2").collect()}
+    assert found == {(m, a): None if m < 3 else 0.02 if a == "banks" else (2 * m - 3) / 200 for m in range(1, 5) for a in ("autos", "banks")}
