@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
 from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_period_idx
+from xsmom.operators.ranks import rank_one
 from xsmom.operators.stability import rank_persistence
 from xsmom.plans.sector import sector_signals
 from xsmom.plans.stock import spread_series, stock_signals
@@ -86,3 +87,10 @@ def test_sector_months_are_dealt_to_all_tasks_before_they_are_unpivoted(spark):
     assert _shuffles(signals) == ["universe_id"]
     found = {(r.period.month, r.asset): r.signal and round(r.signal, 9) for r in signals.where("universe_id = 2").collect()}
     assert found == {(m, a): None if m < 3 else 0.02 if a == "banks" else (2 * m - 3) / 200 for m in range(1, 5) for a in ("autos", "banks")}
+
+
+def test_months_to_rank_are_dealt_to_all_tasks(spark):
+    rows = [(1, dt.date(2000, m, 1), a, float(a % 3)) for m in (1, 2) for a in range(1, 5)]
+    ranked = rank_one(spark.createDataFrame(rows, "universe_id bigint, period date, asset_id bigint, signal double"), "average")
+    assert _shuffles(ranked) == ["universe_id, period"]
+    assert {r.asset_id: r["rank"] for r in ranked.where("period = '2000-02-01'").collect()} == {3: 1.0, 1: 2.5, 4: 2.5, 2: 4.0}
