@@ -8,9 +8,10 @@ import re
 from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
-from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_period_idx
+from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_next_period, with_period_idx
 from xsmom.operators.ranks import rank_one
 from xsmom.operators.stability import rank_persistence
+from xsmom.operators.vintages import known_signals, return_versions
 from xsmom.plans.sector import sector_signals
 from xsmom.plans.stock import spread_series, stock_signals
 from xsmom.plans.sweeps import _spreads, _stack, _topk_legs
@@ -94,3 +95,21 @@ def test_months_to_rank_are_dealt_to_all_tasks(spark):
     ranked = rank_one(spark.createDataFrame(rows, "universe_id bigint, period date, asset_id bigint, signal double"), "average")
     assert _shuffles(ranked) == ["universe_id, period"]
     assert {r.asset_id: r["rank"] for r in ranked.where("period = '2000-02-01'").collect()} == {3: 1.0, 1: 2.5, 4: 2.5, 2: 4.0}
+
+
+def test_loads_are_shuffled_by_asset_once_for_signals_as_known(spark):
+    raw = _raw(spark)
+    calendar = ingest.stock_calendar(raw)
+    known = known_signals(with_period_idx(return_versions(raw), calendar=calendar), calendar)
+    assert _shuffles(known) == ["universe_id, asset_id"]
+
+
+def test_the_next_month_is_found_across_gaps(spark):
+    months = {1: [0, 1, 2, 5, 6, 11, 12, 30], 2: list(range(14)), 3: [7]}
+    rows = [(u, a, dt.date(1999 + (m + 10) // 12, (m + 10) % 12 + 1, 1), 0.1) for u, ms in months.items() for m in ms for a in (1, 2)]
+    panel = spark.createDataFrame(rows, "universe_id bigint, asset_id bigint, period date, ret double")
+    known = {u: [*sorted({r[2] for r in rows if r[0] == u}), None] for u in months}
+    calendar = group_calendar(panel)
+    got = with_next_period(with_period_idx(panel, calendar=calendar), calendar).collect()
+    assert len(got) == len(rows)
+    assert all(r.next_period == known[r.universe_id][known[r.universe_id].index(r.period) + 1] for r in got)

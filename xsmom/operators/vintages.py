@@ -3,9 +3,8 @@
 A cell of the panel is loaded once or several times, and each load holds until
 a later one replaces it. Portfolios of a month are traded on a fixed day of it,
 so what matters of a load is the first month whose trading day came after it.
-Loads are reduced to the last one of each such month before anything is
-shuffled by asset, so a cell holds at most one value for each month, however
-often it was loaded.
+Loads are reduced to the last one of each such month, so a cell holds at most
+one value for each month, however often it was loaded.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xsmom.functions.parsing import month_is_valid, parse_month, strict_percent_value, strip_text
+from xsmom.operators.panel import dealt, with_next_period
 
 # Loads that arrive before midnight (UTC) on this day of a month are known when it trades.
 TRADING_DAY = 8
@@ -33,9 +33,11 @@ def return_versions(raw: DataFrame, trading_day: int = TRADING_DAY) -> DataFrame
 
     ``ret`` is today's value. A version holds from the month ``known_from`` until
     that of the next one. Of several loads the latest wins, then the greatest text.
+    Loads are shuffled by asset once; cells and an asset's history are then in place.
     """
     cell = ("universe_id", "asset_id", "label")
-    loads = raw.select("universe_id", "asset_id", strip_text("mdate").alias("label"), "ret", "loaded_at").where(month_is_valid("label"))
+    rows = dealt(raw.select("universe_id", "asset_id", "mdate", "ret", "loaded_at"), "universe_id", "asset_id")
+    loads = rows.select("universe_id", "asset_id", strip_text("mdate").alias("label"), "ret", "loaded_at").where(month_is_valid("label"))
     last = loads.groupBy(*cell, first_month_known("loaded_at", trading_day).alias("known_from")).agg(F.max(F.struct("loaded_at", "ret")).alias("win"))
     value = strict_percent_value(F.col("win.ret")).alias("ret")
     cells = last.groupBy(*cell).agg(F.max("win").alias("win"), F.array_sort(F.collect_list(F.struct("known_from", value))).alias("versions"))
@@ -58,13 +60,12 @@ def known_signals(cells: DataFrame, calendar: DataFrame, lookback: int = 12, by:
     cells have one value, known in time; only the others carry their versions
     through the window.
     """
-    months = calendar.select(*by, (F.col("period_idx") - 1).alias("period_idx"), F.col("period").alias("next_period"))
+    cells = with_next_period(cells, calendar, by)
     steady = (F.size("versions") == 1) & (F.col("versions")[0]["known_from"] <= F.add_months("period", 1))
     order = Window.partitionBy(*by, asset).orderBy("period_idx")
     frame = order.rangeBetween(1 - lookback, 0)
     rows = (
-        cells.join(months, [*by, "period_idx"], "left")
-        .withColumn("_steady", F.when(steady, F.col("ret")))
+        cells.withColumn("_steady", F.when(steady, F.col("ret")))
         .withColumn("_n", F.count("_steady").over(frame))
         .withColumn("_sum", F.sum("_steady").over(frame))
         .withColumn("_others", F.collect_list(F.when(~steady, F.col("versions"))).over(frame))
