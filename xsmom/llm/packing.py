@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from xsmom.llm.tables import read, stored
+from xsmom.llm.tables import read, stored, tidy
 from xsmom.llm.wordids import word_ids
 
 SEQUENCE = 2048
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: in
                 rows += [(doc, s, min(size, n - s), zlib.crc32(ids[4 * s : 4 * (s + size)]), n) for s in range(0, n, size)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(cut), PIECES)
 
 
 def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[int, list[tuple[int, int]]]]:
