@@ -72,3 +72,16 @@ def test_a_stop_midway_loses_nothing(spark, scratch, scattered, monkeypatch, the
         raw = raw.unionByName(more)
     tables.compact_months(spark, path, PANEL_TABLE_SCHEMA, KEY)
     assert _is_whole(spark, path, raw) and set(_files(spark, path).values()) == {1}
+
+
+def test_a_task_lists_many_month_folders(spark, scratch):
+    path, context = f"{scratch}/panel", spark.sparkContext
+    spark.range(40).selectExpr("id", "add_months(date'2001-01-01', int(id)) as period").coalesce(1).write.partitionBy("period").parquet(path)
+    context.setJobGroup("listing", "month folders")
+    try:
+        assert tables.read_table(spark, path, "id bigint, period date").count() == 40
+        status = context.statusTracker()
+        listing = min(status.getJobIdsForGroup("listing"))
+        assert [status.getStageInfo(s).numTasks for s in status.getJobInfo(listing).stageIds] == [context.defaultParallelism]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
