@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from xsmom.operators import ingest
 from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_next_period, with_period_idx
-from xsmom.operators.ranks import rank_one
+from xsmom.operators.ranks import leg_positions, rank_one, rank_signals, top_bottom_k
 from xsmom.operators.stability import rank_persistence
 from xsmom.operators.vintages import known_signals, return_versions
 from xsmom.plans.sector import sector_signals
@@ -113,3 +113,27 @@ def test_the_next_month_is_found_across_gaps(spark):
     got = with_next_period(with_period_idx(panel, calendar=calendar), calendar).collect()
     assert len(got) == len(rows)
     assert all(r.next_period == known[r.universe_id][known[r.universe_id].index(r.period) + 1] for r in got)
+
+
+def _sorts(df) -> int:
+    """How often the plan sorts rows by a signal."""
+    return len(re.findall(r"Sort \[[^\]]*_s\d*#", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_a_month_is_sorted_once_for_both_ends(spark):
+    """Equal signals go by asset from either end; an asset without a signal has no place."""
+    values = {1: 0.2, 2: 0.1, 3: 0.3, 4: 0.1, 5: 0.3, 6: None, 7: 0.3, 8: 0.2}
+    rows = [(1, dt.date(2000, 1, 1), a, v, 0.0) for a, v in values.items()]
+    signals = spark.createDataFrame(rows, "universe_id bigint, period date, asset_id bigint, signal double, ret double")
+    known = [a for a, v in values.items() if v is not None]
+    top, bottom = sorted(known, key=lambda a: (-values[a], a)), sorted(known, key=lambda a: (values[a], a))
+    legs = top_bottom_k(signals, 2)
+    assert _sorts(legs) == 1
+    found = legs.collect()
+    assert {r.asset_id for r in found if r.is_winner} == set(top[:2]) and {r.asset_id for r in found if r.is_loser} == set(bottom[:2])
+    places = leg_positions(signals, {12: "signal"}, ("ret",))
+    assert _sorts(places) == 1
+    assert {r.asset_id: (r.from_top, r.from_bottom, r.n_signals) for r in places.collect()} == {a: (top.index(a) + 1, bottom.index(a) + 1, 7) for a in known}
+    ranks = rank_signals(signals)
+    assert _sorts(ranks) == 1
+    assert {r.asset_id: r.rank_first for r in ranks.collect()} == {a: bottom.index(a) + 1 for a in known}
