@@ -12,6 +12,7 @@ from xsmom.operators.panel import dealt, group_calendar, lag_periods, with_next_
 from xsmom.operators.ranks import leg_positions, rank_one, rank_signals, top_bottom_k
 from xsmom.operators.stability import rank_persistence
 from xsmom.operators.vintages import known_signals, return_versions
+from xsmom.plans.backtests import next_orders
 from xsmom.plans.sector import sector_signals
 from xsmom.plans.stock import spread_series, stock_signals
 from xsmom.plans.sweeps import _spreads, _stack, _topk_legs
@@ -137,3 +138,16 @@ def test_a_month_is_sorted_once_for_both_ends(spark):
     ranks = rank_signals(signals)
     assert _sorts(ranks) == 1
     assert {r.asset_id: r.rank_first for r in ranks.collect()} == {a: bottom.index(a) + 1 for a in known}
+
+
+def test_no_universe_is_gathered_for_its_orders(spark):
+    raw = _raw(spark)
+    panel = with_period_idx(ingest.clean_stock_panel(raw), calendar=ingest.stock_calendar(raw))
+    securities = spark.createDataFrame([(a, f"T{a}") for a in range(4)], "asset_id bigint, ticker string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = next_orders(panel, securities, 1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    gathered = re.findall(r"Exchange hashpartitioning\(universe_id#\d+L?, \d+\), ENSURE_REQUIREMENTS.*\n.*", plan)
+    assert not [g for g in gathered if "ret#" in g]
